@@ -19,7 +19,7 @@ from feedyard.functions import jsonpaths as js
 from feedyard.operators.guard import guard_reason
 from feedyard.operators.keys import latest_per_key, upsert
 from feedyard.session import configure, scratch_dir
-from feedyard.sinks.tables import TableStore, replace
+from feedyard.sinks.tables import TableStore, append_partitioned, replace
 from feedyard.sources import landed
 from feedyard.specs import JOKE_KEYS, JOKES
 
@@ -90,9 +90,9 @@ def run_jokes(responses: DataFrame, root: str, initial: DataFrame | None = None,
     stage_path = f"{root}/stage/load={load}"
     replace(decoded, stage_path)
     staged = spark.read.parquet(stage_path)
-    (staged.filter(F.col("outcome") != "loaded")
-     .select("fetch_id", "run_seq", "http_status", F.col("outcome").alias("reason"), F.lit(load).alias("load"))
-     .write.mode("append").parquet(f"{root}/quarantine"))
+    rejects = staged.filter(F.col("outcome") != "loaded").select(
+        "fetch_id", "run_seq", "http_status", F.col("outcome").alias("reason"), F.lit(load).alias("load"))
+    append_partitioned(rejects, f"{root}/quarantine", ["load"])
     current = store.read("jokes")
     if current is None:
         current = initial if initial is not None else spark.createDataFrame([], JOKES.ddl)

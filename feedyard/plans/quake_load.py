@@ -153,7 +153,7 @@ def run_quakes(responses: DataFrame, root: str, batch: str | None = None) -> dic
     stage_path = f"{root}/stage/load={load}"
     staged = qf.staged(decoded, stage_path)
 
-    quarantine(staged).withColumn("load", F.lit(load)).write.mode("append").parquet(f"{root}/quarantine")
+    append_partitioned(quarantine(staged).withColumn("load", F.lit(load)), f"{root}/quarantine", ["load"])
     append_history(staged, root, load)
 
     tables = warehouse_tables(staged, store)
