@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 
 def guard_reason(status: Column, body: Column, marker: str | None = None) -> Column:
-    """'http_error', 'no_marker', or NULL for a fetch that passes the guard."""
-    reason = F.when(status != 200, F.lit("http_error"))
+    """'http_error', 'no_marker', or NULL for a fetch that passes the guard.
+
+    A fetch without any status (the request failed) counts as an HTTP error.
+    """
+    reason = F.when(F.coalesce(status != 200, F.lit(True)), F.lit("http_error"))
     if marker is not None:
         reason = reason.when(~body.contains(marker), F.lit("no_marker"))
     return reason
