@@ -21,6 +21,7 @@ from feedyard.operators.keys import latest_per_key, upsert
 from feedyard.session import configure, scratch_dir
 from feedyard.sinks.tables import TableStore, append_partitioned, replace
 from feedyard.sources import landed
+from feedyard.sources.landed import spread
 from feedyard.specs import JOKE_KEYS, JOKES
 
 MARKER = "setup"
@@ -86,7 +87,7 @@ def run_jokes(responses: DataFrame, root: str, initial: DataFrame | None = None,
     if batch is not None and store.published_batch() == batch:
         return {"skipped": batch}
     load = batch or uuid.uuid4().hex[:12]
-    decoded = decode_jokes(responses)
+    decoded = decode_jokes(spread(responses))
     stage_path = f"{root}/stage/load={load}"
     replace(decoded, stage_path)
     staged = spark.read.parquet(stage_path)
@@ -109,7 +110,7 @@ def read_jokes(spark: SparkSession, root: str) -> DataFrame:
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return decode_jokes(landed.joke_responses(spark, root))
+    return decode_jokes(spread(landed.joke_responses(spark, root)))
 
 
 def joke_load(spark: SparkSession, root: str) -> DataFrame:

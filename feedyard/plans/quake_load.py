@@ -26,6 +26,7 @@ from feedyard.operators import checks
 from feedyard.operators.keys import latest_per_key, upsert
 from feedyard.plans import quake_feed as qf
 from feedyard.session import configure
+from feedyard.sources.landed import spread
 from feedyard.sinks.tables import TableStore, append_partitioned, clustered
 from feedyard.specs import (QUAKE_FACT, QUAKE_HISTORY, QUAKE_LOCATIONS, QUAKE_OBSERVATIONS,
                             QUAKE_SOURCES)
@@ -39,12 +40,6 @@ WAREHOUSE_COLUMNS = (QUAKE_FACT.names[:-1] + ["latitude", "longitude", "place"]
                      + QUAKE_OBSERVATIONS.names[1:-1] + QUAKE_SOURCES.names[1:-1] + ["updated_at"])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table of few large files over all cores before heavy decoding."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def history_rows(decoded: DataFrame) -> DataFrame:
     """History rows of every decodable fetch, with ``time_bucket``."""
     rows = qf.conform(qf.records(decoded, HISTORY_OUTCOMES))

@@ -18,6 +18,7 @@ from feedyard.functions import csv
 from feedyard.operators import checks
 from feedyard.operators.layout import buckets_between, route_ranges, yearly_ranges
 from feedyard.operators.sequence import gap_sessions, neighbor
+from feedyard.operators.shape import earliest_period
 from feedyard.plans import quake_feed as qf
 from feedyard.plans import quake_load as ql
 from feedyard.session import configure, scratch_dir
@@ -33,7 +34,7 @@ def decoded(spark: SparkSession, root: str, responses: DataFrame | None = None)
     """Decoded and classified quake fetches of the landed table."""
     configure(spark)
     src = responses if responses is not None else landed.quake_responses(spark, root)
-    return qf.staged(qf.decode_fetches(ql.spread(src)), scratch_dir(spark, "quake_decoded"))
+    return qf.staged(qf.decode_fetches(landed.spread(src)), scratch_dir(spark, "quake_decoded"))
 
 
 def _day(ts) -> DataFrame:
@@ -360,14 +361,11 @@ def quake_earliest_year(spark: SparkSession, root: str) -> DataFrame:
     probes = (probes.withColumn("fetch_id", F.col("probe_year").cast("bigint"))
               .withColumn("run_seq", F.col("probe_year").cast("bigint"))
               .withColumn("run_date", F.lit(None).cast("date")))
-    d = qf.staged(qf.decode_fetches(ql.spread(probes)), scratch_dir(spark, "probe_decoded"))
+    d = qf.staged(qf.decode_fetches(landed.spread(probes)), scratch_dir(spark, "probe_decoded"))
     rows = qf.records(d.filter(F.col("http_status") == 200)).select(
         F.col("fetch_id").cast("int").alias("probe_year"), "time")
-    own = rows.filter(F.col("time").startswith(F.concat(F.lpad(F.col("probe_year").cast("string"), 4, "0"),
-                                                        F.lit("-"))))
-    per_year = own.groupBy("probe_year").agg(F.min(F.col("time").try_cast("timestamp")).alias("first_time"))
-    best = per_year.agg(F.min_by(F.struct("probe_year", "first_time"), "probe_year").alias("b"))
-    return best.select(F.col("b.probe_year").alias("start_year"), F.col("b.first_time").alias("first_time"))
+    best = earliest_period(rows, "probe_year", "time")
+    return best.select(F.col("probe_year").alias("start_year"), "first_time")
 
 
 # --------------------------------------------------------------- analytics

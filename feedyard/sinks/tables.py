@@ -57,6 +57,14 @@ class TableStore:
         entry = self.latest()
         return entry["batch"] if entry is not None else None
 
+    def ensure(self, ddls: dict[str, str]) -> None:
+        """Publish empty tables for names never published; existing data stays."""
+        entry = self.latest()
+        have = set((entry["tables"] or {}) if entry is not None else {})
+        missing = {n: self.spark.createDataFrame([], ddl) for n, ddl in ddls.items() if n not in have}
+        if missing:
+            self.publish(missing)
+
     def next_version(self) -> int:
         entry = self.latest()
         return (entry["version"] + 1) if entry is not None else 1

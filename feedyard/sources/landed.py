@@ -16,6 +16,17 @@ RESPONSES_DDL = ("fetch_id bigint, run_seq bigint, run_date date, load_ts timest
                  "http_status int, body string")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table of few large files over all cores before heavy decoding.
+
+    A landed table of a few files gives a few input partitions, and each
+    body is parsed where it is read.  A round-robin repartition to the
+    session's parallelism lets every core decode.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` stored as ``{root}/{name}.parquet``."""
     configure(spark)

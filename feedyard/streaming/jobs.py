@@ -52,7 +52,7 @@ def quake_sliding_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     configure(spark)
     out = scratch_dir(spark, "quake_sliding")
-    decoded = qf.staged(qf.decode_fetches(ql.spread(landed.quake_responses(spark, root))), f"{out}/decoded")
+    decoded = qf.staged(qf.decode_fetches(landed.spread(landed.quake_responses(spark, root))), f"{out}/decoded")
     ql.append_history(decoded, out, "initial")
     schema = spark.read.parquet(f"{out}/history").schema
     stream = spark.readStream.schema(schema).parquet(f"{out}/history")
