@@ -64,3 +64,40 @@ def fail_on_violations(report: DataFrame) -> DataFrame:
     if bad:
         raise ValueError("integrity checks failed: " + ", ".join(f"{r['check']}={r['violations']}" for r in bad))
     return report
+
+
+def key_report(spark: SparkSession, keys: dict[str, tuple[DataFrame, str, str]],
+               rules: list[tuple[str, str, str, str | None]]) -> DataFrame:
+    """Key checks of several tables in one pass, one row per named check.
+
+    ``keys`` maps a key set name to (table, key column, domain); key sets of
+    one domain are compared with each other.  ``rules`` lists (check name,
+    kind, key set, other key set) with kind 'unique' (rows whose non-NULL
+    key occurs more than once), 'not_null' (rows with a NULL key) or
+    'has_parent' (rows whose non-NULL key is not in the other key set).
+
+    All key columns are tagged and unioned, then counted per (domain, key)
+    and key set in one partially aggregated shuffle; the checks are sums
+    over those counts.
+    """
+    parts = [df.select(F.lit(domain).alias("_domain"), F.col(key).cast("string").alias("_key"),
+                       F.lit(name).alias("_set")) for name, (df, key, domain) in keys.items()]
+    tagged = reduce(DataFrame.unionByName, parts)
+    counts = tagged.groupBy("_domain", "_key").agg(
+        *[F.count_if(F.col("_set") == name).alias(name) for name in keys])
+    has_key = F.col("_key").isNotNull()
+    sums = []
+    for check, kind, name, other in rules:
+        n = F.col(name)
+        if kind == "unique":
+            expr = F.when(has_key & (n > 1), n)
+        elif kind == "not_null":
+            expr = F.when(~has_key, n)
+        elif kind == "has_parent":
+            expr = F.when(has_key & (F.col(other) == 0), n)
+        else:
+            raise ValueError(kind)
+        sums.append(F.coalesce(F.sum(expr), F.lit(0)).cast("bigint").alias(check))
+    totals = counts.agg(*sums)
+    pairs = ", ".join(f"'{check}', `{check}`" for check, *_ in rules)
+    return totals.selectExpr(f"stack({len(rules)}, {pairs}) AS (check, violations)")

@@ -96,15 +96,13 @@ def warehouse_tables(decoded: DataFrame, store: TableStore | None = None) -> dic
 
 
 def integrity_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Key and parent checks of the four warehouse tables, one row per check."""
-    fact = tables["fact"]
-    items = [("fact_id_unique", checks.rows_with_repeated_key(fact, "id")),
-             ("fact_id_not_null", checks.null_keys(fact, "id"))]
+    """Key and parent checks of the four warehouse tables, one row per check, in one pass."""
+    keys = {"fact": (tables["fact"], "id", "event")}
+    rules = [("fact_id_unique", "unique", "fact", None), ("fact_id_not_null", "not_null", "fact", None)]
     for name in SATELLITES:
-        sat = tables[name]
-        items.append((f"{name}_key_unique", checks.rows_with_repeated_key(sat, "event_id")))
-        items.append((f"{name}_has_fact", checks.orphans(sat, fact, "event_id", "id")))
-    return checks.integrity_report(spark, items)
+        keys[name] = (tables[name], "event_id", "event")
+        rules += [(f"{name}_key_unique", "unique", name, None), (f"{name}_has_fact", "has_parent", name, "fact")]
+    return checks.key_report(spark, keys, rules)
 
 
 # Layouts of the published tables: the fact by time, a copy of it by
@@ -152,9 +150,11 @@ def run_quakes(responses: DataFrame, root: str, batch: str | None = None) -> dic
     append_history(staged, root, load)
 
     tables = warehouse_tables(staged, store)
-    tables["fact_by_magnitude"] = tables["fact"]
-    version = store.publish(tables, batch=load, layouts=LAYOUTS,
-                            check=lambda written: checks.fail_on_violations(integrity_checks(spark, written)))
+    version = store.next_version()
+    written = {name: store.write(version, name, df, LAYOUTS.get(name)) for name, df in tables.items()}
+    store.write(version, "fact_by_magnitude", written["fact"], LAYOUTS["fact_by_magnitude"])
+    checks.fail_on_violations(integrity_checks(spark, written))
+    store.commit(version, [*written, "fact_by_magnitude"], batch=load)
     return {"load": load, "version": version}
 
 
@@ -165,6 +165,9 @@ def append_history(decoded: DataFrame, root: str, load: str) -> None:
     written again replaces its own partitions, so it never adds copies.
     """
     history = history_rows(decoded).withColumn("load", F.lit(load))
+    # Range partitioning on (bucket, time) gives each task one or two
+    # buckets, files ordered by time, and splits a hot year over many tasks.
+    history = history.repartitionByRange("time_bucket", "time").sortWithinPartitions("time_bucket", "time")
     append_partitioned(history, f"{root}/history", ["time_bucket", "load"])
 
 

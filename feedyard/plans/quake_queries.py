@@ -168,9 +168,10 @@ def warehouse(spark: SparkSession, root: str, responses: DataFrame | None = None
 
 
 def _checked(spark, tables, name, spec):
-    report = ql.integrity_checks(spark, tables)
-    checks.fail_on_violations(report)
-    return tables[name].select(*spec.names)
+    """The table ``name`` once the key checks of all four pass; the tables are kept for reuse."""
+    kept = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in tables.items()}
+    checks.fail_on_violations(ql.integrity_checks(spark, kept))
+    return kept[name].select(*spec.names)
 
 
 def quake_fact_load(spark: SparkSession, root: str) -> DataFrame:

@@ -100,3 +100,13 @@ def test_checks(spark):
         ("orphans", checks.orphans(df, parent, "k")),
     ]).collect()}
     assert report == {"repeated": 2, "nulls": 1, "orphans": 2}
+
+
+def test_key_report_in_one_pass(spark):
+    parent = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "id string")
+    child = spark.createDataFrame([("a",), ("c",), ("c",), (None,)], "event_id string")
+    report = checks.key_report(spark, {"p": (parent, "id", "ev"), "c": (child, "event_id", "ev")}, [
+        ("p_unique", "unique", "p", None), ("p_not_null", "not_null", "p", None),
+        ("c_unique", "unique", "c", None), ("c_has_parent", "has_parent", "c", "p")])
+    got = {r["check"]: r["violations"] for r in report.collect()}
+    assert got == {"p_unique": 2, "p_not_null": 1, "c_unique": 2, "c_has_parent": 2}
