@@ -18,8 +18,8 @@ WITH outcome AS (
          json_extract_string(body, '$.punchline') AS punchline
   FROM outcome WHERE outcome = 'loaded'
 ), keyed AS (
-  SELECT joke_id, arg_max(joke_type, run_seq) AS joke_type, arg_max(setup, run_seq) AS setup,
-         arg_max(punchline, run_seq) AS punchline, min(run_seq) AS first_seq, arg_min(load_ts, run_seq) AS created
+  SELECT joke_id, arg_max_null(joke_type, run_seq) AS joke_type, arg_max_null(setup, run_seq) AS setup,
+         arg_max_null(punchline, run_seq) AS punchline, min(run_seq) AS first_seq, arg_min_null(load_ts, run_seq) AS created
   FROM loaded WHERE joke_id IS NOT NULL GROUP BY joke_id
 ), kept AS (
   SELECT s.id, s.joke_id,
