@@ -28,21 +28,23 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 Transport = Callable[[str, float], tuple[int | None, str]]
 
 
-def urllib_transport(url: str, timeout: float) -> tuple[int | None, str]:
-    """GET ``url``; returns (status, body text)."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = getattr(resp, "status", None) or 200
-            return status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, OSError) as err:
-        return None, str(err)
-
-
 def fetch(requests: DataFrame, url: str = "url", timeout: float = 10.0, tasks: int = 16,
           transport: Transport | None = None) -> DataFrame:
-    """Fetch every request row's URL on the executors; add status, body and load_ts."""
+    """Fetch every request row's URL on the executors; add status, body and load_ts.
+
+    The per-task code is defined here, so it ships to the executors whole
+    and needs nothing but the standard library, pandas and the transport.
+    """
+    def urllib_transport(url: str, timeout: float) -> tuple[int | None, str]:
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                status = getattr(resp, "status", None) or 200
+                return status, resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", errors="replace")
+        except (urllib.error.URLError, OSError) as err:
+            return None, str(err)
+
     send = transport or urllib_transport
     out_schema = StructType(list(requests.schema.fields) + [
         StructField("http_status", IntegerType()), StructField("body", StringType()),
