@@ -125,7 +125,7 @@ def quarantine(decoded: DataFrame) -> DataFrame:
             .select(*qf.FETCH_COLUMNS, "data_lines", "outcome", "reason"))
 
 
-def run_quakes(responses: DataFrame, root: str, batch: str | None = None) -> dict:
+def run_quakes(responses: DataFrame, root: str, batch: str | None = None, history: bool = True) -> dict:
     """Load landed quake responses into the tables under ``root``.
 
     Steps: decode and classify every fetch, write the stage (decoded
@@ -134,7 +134,7 @@ def run_quakes(responses: DataFrame, root: str, batch: str | None = None) -> dic
     repeated load replaces its own partitions), then upsert the fact and
     satellites, check their keys and publish them together.  A ``batch``
     already published is skipped, which makes stream retries harmless.
-    Returns a summary dict.
+    ``history=False`` loads only the warehouse.  Returns a summary dict.
     """
     spark = configure(responses.sparkSession)
     store = TableStore(spark, f"{root}/warehouse")
@@ -147,7 +147,8 @@ def run_quakes(responses: DataFrame, root: str, batch: str | None = None) -> dic
     staged = qf.staged(decoded, stage_path)
 
     append_partitioned(quarantine(staged).withColumn("load", F.lit(load)), f"{root}/quarantine", ["load"])
-    append_history(staged, root, load)
+    if history:
+        append_history(staged, root, load)
 
     tables = warehouse_tables(staged, store)
     version = store.next_version()

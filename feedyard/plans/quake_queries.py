@@ -11,10 +11,9 @@ import datetime as dt
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedyard.functions import csv
 from feedyard.operators import checks
 from feedyard.operators.layout import buckets_between, route_ranges, yearly_ranges
 from feedyard.operators.sequence import gap_sessions, neighbor
@@ -25,7 +24,7 @@ from feedyard.session import configure, scratch_dir
 from feedyard.sinks.tables import TableStore, replace
 from feedyard.sources import landed
 from feedyard.specs import (QUAKE_FACT, QUAKE_FEED_COLUMNS, QUAKE_HISTORY, QUAKE_LOCATIONS,
-                            QUAKE_NUMERIC, QUAKE_OBSERVATIONS, QUAKE_SOURCES, FLOAT_MAX)
+                            QUAKE_OBSERVATIONS, QUAKE_SOURCES)
 
 META = ["fetch_id", "run_seq", "run_date", "load_ts"]
 
@@ -37,7 +36,7 @@ def decoded(spark: SparkSession, root: str, responses: DataFrame | None = None)
     return qf.staged(qf.decode_fetches(landed.spread(src)), scratch_dir(spark, "quake_decoded"))
 
 
-def _day(ts) -> DataFrame:
+def _day(ts) -> Column:
     return F.to_date(ts)
 
 
@@ -202,10 +201,10 @@ def quake_as_of_state(spark: SparkSession, root: str) -> DataFrame:
     return warehouse(spark, root, src)["fact"].select(*QUAKE_FACT.names)
 
 
-def load_warehouse(spark: SparkSession, root: str) -> str:
-    """Run the whole pipeline into a fresh folder and return that folder."""
+def load_warehouse(spark: SparkSession, root: str, history: bool = True) -> str:
+    """Run the pipeline into a fresh folder and return that folder."""
     out = scratch_dir(spark, "quake_load")
-    ql.run_quakes(landed.quake_responses(spark, root), out)
+    ql.run_quakes(landed.quake_responses(spark, root), out, history=history)
     return out
 
 
@@ -226,14 +225,14 @@ def _published(spark, out, name):
 
 def quake_time_range_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Events of January 2024 from the time-clustered fact."""
-    fact = _published(spark, load_warehouse(spark, root), "fact")
+    fact = _published(spark, load_warehouse(spark, root, history=False), "fact")
     return fact.filter((F.col("time") >= F.lit("2024-01-01 00:00:00").cast("timestamp"))
                        & (F.col("time") < F.lit("2024-02-01 00:00:00").cast("timestamp")))
 
 
 def quake_magnitude_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Events of magnitude type 'ml' with 4.0 <= mag <= 5.0 (as floats)."""
-    fact = _published(spark, load_warehouse(spark, root), "fact_by_magnitude")
+    fact = _published(spark, load_warehouse(spark, root, history=False), "fact_by_magnitude")
     return fact.filter((F.col("mag_type") == "ml")
                        & (F.col("mag") >= F.lit(4.0).cast("float"))
                        & (F.col("mag") <= F.lit(5.0).cast("float")))
@@ -241,7 +240,7 @@ def quake_magnitude_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def quake_bbox_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Locations inside latitude [30, 45] and longitude [-130, -110], with time and mag."""
-    out = load_warehouse(spark, root)
+    out = load_warehouse(spark, root, history=False)
     loc = _published(spark, out, "locations")
     fact = _published(spark, out, "fact").select(F.col("id").alias("event_id"), "time", "mag")
     box = loc.filter(F.col("latitude").between(F.lit(30.0).cast("float"), F.lit(45.0).cast("float"))
@@ -255,7 +254,7 @@ def quake_clustered_write(spark: SparkSession, root: str) -> DataFrame:
     One row per written file with the range of its clustering columns, so
     a reader can see that files cover disjoint time and coordinate ranges.
     """
-    out = load_warehouse(spark, root)
+    out = load_warehouse(spark, root, history=False)
     parts = []
     for table, col in (("fact", "time"), ("fact_by_magnitude", "mag"), ("locations", "latitude")):
         df = _published(spark, out, table)
@@ -515,3 +514,33 @@ def quake_epicenter_clusters(spark: SparkSession, root: str, zones: int = 12, se
                                                + F.col("z") * F.col("uz")))).alias("mean_km"))
     return centres.join(spread_km, "zone").select(F.col("zone").cast("int"), "events", "center_lat",
                                                  "center_lon", "max_mag", "mean_km")
+
+
+# ------------------------------------------------------- data-quality reports
+
+def quake_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches the quake pipeline set aside, per reason, read from its quarantine table.
+
+    One row per reason (http_error, header, field, null_id, repeated_id):
+    fetches, data_lines, and the first and last run date affected, so an
+    operator knows which days to fetch again.
+    """
+    out = load_warehouse(spark, root, history=False)
+    q = spark.read.parquet(f"{out}/quarantine")
+    return q.groupBy("reason").agg(F.count(F.lit(1)).alias("fetches"), F.sum("data_lines").alias("data_lines"),
+                                   F.min("run_date").alias("first_run_date"), F.max("run_date").alias("last_run_date"))
+
+
+def quake_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of event type and magnitude type among current events.
+
+    One row per (field, exact value): how many current events carry it and
+    its trimmed lower-case form, so case and spacing variants of one type
+    show up side by side.
+    """
+    cur = current(spark, root)
+    parts = [cur.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("events"))
+             .withColumn("field", F.lit(c)) for c in ("type", "mag_type")]
+    both = parts[0].unionByName(parts[1])
+    folded = F.lower(F.regexp_replace("value", r"^\s+|\s+$", ""))
+    return both.select("field", "value", "events", folded.alias("folded"))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from feedyard.operators import checks
 from feedyard.operators.keys import assign_ids, latest_per_key, lookup_key, upsert
 
