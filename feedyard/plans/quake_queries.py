@@ -445,30 +445,36 @@ def _unit(lat, lon):
 def quake_cross_network_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of current events from different networks within 16 s and 100 km.
 
-    Candidates meet on an equi-join of (16-second slot, 100-km cube of the
-    unit-sphere position): one side sits in its own cell, the other is
-    copied into the neighbouring slots and cubes, so every pair within
-    bounds meets exactly once and pairs far apart never meet.
+    Candidates meet on an equi-join of (time slot, cube of the unit-sphere
+    position).  Slots and cubes are twice the match distance wide, so a
+    partner can only sit in the same cell or in the neighbour on the side
+    of the cell the event is closer to: one side stays in its own cell,
+    the other is copied into 2 slots x 2 x 2 x 2 cubes.  Every pair within
+    bounds meets exactly once and far-apart events never meet; there is
+    no cross join.
     """
     secs, km = 16, 100.0
     cur = current(spark, root).filter(F.col("time").isNotNull() & F.col("latitude").isNotNull()
                                       & F.col("longitude").isNotNull() & F.col("net").isNotNull())
     x, y, z = _unit(F.col("latitude").cast("double"), F.col("longitude").cast("double"))
-    size = km / EARTH_KM
+    size = 2 * km / EARTH_KM
+    slot_us = 2 * secs * 1_000_000
+    pos = {"slot": F.unix_micros("time") / F.lit(slot_us), "cx": x / size, "cy": y / size, "cz": z / size}
     base = cur.select("id", "net", "time", F.col("latitude").cast("double").alias("lat"),
                       F.col("longitude").cast("double").alias("lon"),
-                      F.floor(F.unix_micros("time") / F.lit(secs * 1_000_000)).alias("slot"),
-                      F.floor(x / size).alias("cx"), F.floor(y / size).alias("cy"), F.floor(z / size).alias("cz"))
-    offsets = [(dt_, a, b, c) for dt_ in (-1, 0, 1) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
-    shifts = F.array(*[F.struct(F.lit(o[0]).alias("ds"), F.lit(o[1]).alias("dx"), F.lit(o[2]).alias("dy"),
-                                F.lit(o[3]).alias("dz")) for o in offsets])
+                      *[F.floor(v).alias(k) for k, v in pos.items()],
+                      *[F.when(v - F.floor(v) < 0.5, F.lit(-1)).otherwise(F.lit(1)).alias(f"d{k}")
+                        for k, v in pos.items()])
+    # Each axis: the own cell, and the neighbour on the near side.
+    keys = list(pos)
+    steps = F.array(F.lit(0), F.lit(1))
     right = base.select(*[F.col(c).alias(f"b_{c}") for c in ("id", "net", "time", "lat", "lon")],
-                        F.explode(shifts).alias("o"),
-                        "slot", "cx", "cy", "cz")
-    right = right.select("b_id", "b_net", "b_time", "b_lat", "b_lon",
-                         (F.col("slot") + F.col("o.ds")).alias("slot"), (F.col("cx") + F.col("o.dx")).alias("cx"),
-                         (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cz") + F.col("o.dz")).alias("cz"))
-    pairs = base.join(right, ["slot", "cx", "cy", "cz"]).filter(
+                        *keys, *[f"d{k}" for k in keys])
+    for k in keys:
+        right = (right.select("*", F.explode(steps).alias("_step"))
+                 .withColumn(k, F.col(k) + F.col(f"d{k}") * F.col("_step"))
+                 .drop(f"d{k}", "_step"))
+    pairs = base.drop(*[f"d{k}" for k in pos]).join(right, keys).filter(
         (F.col("id") < F.col("b_id")) & (F.col("net") != F.col("b_net")))
     seconds = F.abs(F.unix_micros("time") - F.unix_micros("b_time")) / F.lit(1_000_000.0)
     la1, la2 = F.radians("lat"), F.radians("b_lat")
