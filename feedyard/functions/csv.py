@@ -23,8 +23,10 @@ from feedyard.specs import CSV_NULL_TOKENS, FLOAT_MAX
 # backtracking over long bodies.
 RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+(?:""[^"]*+)*+")++'
 
-# One field, with the comma in front of it (none for the first field).
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One field with the comma in front of it.  Records are matched with a comma
+# put in front, so no match is ever empty: after an empty match the regex
+# engine moves on one character, which would swallow the next comma.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 # Text a decimal number may have: sign, digits with an optional point, an
 # optional exponent.
@@ -44,7 +46,7 @@ def unquote(field: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The fields of one record, unquoted, as array<string>."""
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), unquote)
 
 
 def null_token(value: Column) -> Column:

@@ -4,11 +4,11 @@ WITH fetches AS (
          CASE WHEN http_status = 200 THEN regexp_extract_all(body, '(?:[^"\r\n]|"(?:[^"]|"")*")+') ELSE [] END AS recs
   FROM quake_responses 
 ), unquoted AS (
-  SELECT *, list_transform(regexp_extract_all(recs[1], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda x: CASE WHEN starts_with(x, '"') AND length(x) >= 2 THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS header
+  SELECT *, list_transform(regexp_extract_all(',' || recs[1], ',("(?:[^"]|"")*"|[^,]*)', 1), lambda x: CASE WHEN starts_with(x, '"') AND length(x) >= 2 THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS header
   FROM fetches
 ), lines AS (
   SELECT u.fetch_id, u.run_seq, u.run_date, u.load_ts, u.header, i - 1 AS line_no,
-         list_transform(regexp_extract_all(u.recs[i], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda x: CASE WHEN starts_with(x, '"') AND length(x) >= 2 THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS fields
+         list_transform(regexp_extract_all(',' || u.recs[i], ',("(?:[^"]|"")*"|[^,]*)', 1), lambda x: CASE WHEN starts_with(x, '"') AND length(x) >= 2 THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS fields
   FROM unquoted u, unnest(range(2, len(u.recs) + 1)) AS t(i)
 ), records AS (
   SELECT fetch_id, run_seq, run_date, load_ts, line_no,

@@ -2,9 +2,9 @@
 WITH fetches AS (
   SELECT probe_year, regexp_extract_all(body, '(?:[^"\r\n]|"(?:[^"]|"")*")+') AS recs FROM probe_responses WHERE http_status = 200
 ), unquoted AS (
-  SELECT *, list_transform(regexp_extract_all(recs[1], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda x: CASE WHEN starts_with(x, '"') AND length(x) >= 2 THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS header FROM fetches
+  SELECT *, list_transform(regexp_extract_all(',' || recs[1], ',("(?:[^"]|"")*"|[^,]*)', 1), lambda x: CASE WHEN starts_with(x, '"') AND length(x) >= 2 THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS header FROM fetches
 ), lines AS (
-  SELECT u.probe_year, u.header, list_transform(regexp_extract_all(u.recs[i], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), lambda x: CASE WHEN starts_with(x, '"') AND length(x) >= 2 THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS fields
+  SELECT u.probe_year, u.header, list_transform(regexp_extract_all(',' || u.recs[i], ',("(?:[^"]|"")*"|[^,]*)', 1), lambda x: CASE WHEN starts_with(x, '"') AND length(x) >= 2 THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS fields
   FROM unquoted u, unnest(range(2, len(u.recs) + 1)) AS t(i)
 ), times AS (
   SELECT probe_year, CASE WHEN list_position(header, 'time') IS NULL THEN NULL WHEN fields[list_position(header, 'time')] IN ('', 'NA', 'NaN', 'null') THEN NULL ELSE fields[list_position(header, 'time')] END AS "time" FROM lines
