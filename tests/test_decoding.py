@@ -62,8 +62,6 @@ def test_header_only_and_http_error(spark):
 def test_header_drift(spark):
     cols = HEADER.split(",")
     reordered = ",".join([cols[0], cols[11]] + cols[1:11] + cols[12:]) + ",alert"
-    rec = line().split(",")
-    # the place field holds a comma inside quotes; rebuild the record by header name instead
     body_re = reordered + "\n" + ",".join(
         ["2024-02-28T01:02:03Z", "xx9", "1", "2", "3", "4", "ml", "", "", "", "", "xx", "2024-02-28T01:02:03Z",
          "p", "earthquake", "", "", "", "", "automatic", "xx", "xx", "green"])
@@ -75,7 +73,12 @@ def test_header_drift(spark):
     assert d[0]["outcome"] == "warehouse"
     assert d[0]["rows"][0]["id"] == "xx9" and d[0]["rows"][0]["latitude"] == "1"
     assert d[1]["outcome"] == "undecodable" and not d[1]["header_ok"]
-    assert len(rec) > 22
+
+
+def test_empty_first_field_keeps_the_rest(spark):
+    body = HEADER + "\n" + line(time="")
+    r = decode(spark, [body])[0]["rows"][0]
+    assert r["time"] is None and r["latitude"] == "1.5" and r["magSource"] == "xx"
 
 
 def test_field_problems_make_a_fetch_undecodable(spark):
