@@ -78,8 +78,11 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
     blocks, shards = (max(1, math.ceil(n / size)) for n, size in ((asked, QUERY_BLOCK), (there, CANDIDATE_BLOCK)))
 
     def dealt(frame: DataFrame, own: int, other: int, names: tuple[str, str]) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        return frame.select("vec_id", "v", F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int").alias(names[0]),
+        """Each row in its own block, once for every block of the other side.
+
+        Both sides come from one table; new names tell their columns apart.
+        """
+        return frame.select(F.col("vec_id").alias("vec_id"), F.col("v").alias("v"), F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int").alias(names[0]),
                             F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias(names[1]))
 
     left = dealt(queries, blocks, shards, ("block", "shard")).groupBy("block", "shard")
