@@ -171,6 +171,14 @@ def identify(docs: DataFrame, model: Mixture, text: str = "text", key: str = "do
             .select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score", "found.languages"))
 
 
+def in_known_language(docs: DataFrame, model: Mixture, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` without texts of unknown language; missing values of ``lang`` are filled in."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    found = docs.select(row.alias("row"), language(F.col(text), model).alias("found")).where(F.col("found.lang") != UNKNOWN)
+    filled = F.coalesce(F.col(f"row.`{lang}`"), F.col("found.lang")).alias(lang)
+    return found.select(*(filled if c == lang else F.col(f"row.`{c}`") for c in docs.columns))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the documents that are not held out."""
     docs = table(spark, folder, "documents")
