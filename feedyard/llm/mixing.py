@@ -21,7 +21,7 @@ from feedyard.llm.frames import table
 from feedyard.session import scratch_dir
 
 LEARNED_FROM = 20_000   # most labelled documents that the classifier is fitted on
-MARKERS = 256           # words that the classifier knows
+MARKERS = 64            # words that the classifier knows
 LEAST_SEEN = 8          # labelled documents that a known word occurs in
 STEPS = 32              # parts into which a probability is divided
 ROUNDS = 60             # most steps of the fit
@@ -57,7 +57,7 @@ def form(text: Column) -> dict[str, Column]:
         return F.least(F.ceil(steps * (size - rest) / size), F.lit(8)).cast("int")
 
     words = F.greatest(tokens(text), F.lit(1))
-    return {"marks": share(r"[^\p{L}\s.,]+", 80), "capitals": share(r"\p{Lu}+", 40), "lines": share(r"\n+", 200),
+    return {"marks": share(r"[^\p{L}\s.,]+", 80), "capitals": share(r"\p{Lu}+", 40),
             "distinct": F.ceil(8 * F.size(F.array_distinct(F.split(text, " "))) / words).cast("int"),
             "length": F.least(F.floor(F.log2(words)), F.lit(12)).cast("int")}
 
@@ -71,29 +71,38 @@ class DomainModel:
         self.prior = [math.log(prior[d] / total) for d in domains]
         self.forms = {name: {x: [math.log((n.get(d, 0) + 0.5) / (prior[d] + 5)) for d in domains] for x, n in seen.items()}
                       for name, seen in forms.items()}
-        self.words = {w: [math.log((n.get(d, 0) + 0.5) / (prior[d] + 1)) for d in domains] for w, n in words.items()}
-        # A text without a marker says little about it, so only present ones count, against the word's usual share.
-        usual = {w: math.log((sum(n.values()) + 0.5) / (total + 1)) for w, n in words.items()}
-        self.words = {w: [x - usual[w] for x in logs] for w, logs in self.words.items()}
-
-    def posterior(self, text: Column) -> Column:
-        """Probabilities of the domains in whole parts of 1 / STEPS, as array<int> that adds up to STEPS."""
+        # A missing word speaks too: its part of the score is in the prior, and a present word takes it back.
+        self.words = {}
+        for w, n in words.items():
+            chance = [(n.get(d, 0) + 0.1) / (prior[d] + 1) for d in domains]
+            self.prior = [s + math.log(1 - c) for s, c in zip(self.prior, chance)]
+            self.words[w] = [math.log(c / (1 - c)) for c in chance]
+
+    def features(self, text: Column) -> list[Column]:
+        """What ``posterior`` needs of a text: its form and its marker words."""
+        marked = F.array_intersect(F.array(*map(F.lit, self.words)).cast("array<string>"), vocabulary(text))
+        return [*(c.alias(name) for name, c in form(text).items()), marked.alias("marked")]
+
+    def posterior(self) -> Column:
+        """Probabilities of the domains in whole parts of 1 / STEPS, as array<int> that adds up to STEPS.
+
+        Works on a table with the columns of ``features``.
+        """
         if not self.domains:
             return F.array().cast("array<int>")
-        known = F.array_intersect(vocabulary(text), F.array(*map(F.lit, self.words))) if self.words else F.array().cast("array<string>")
-        weight = F.create_map(*[F.lit(x) for w, logs in self.words.items() for x in (w, "|".join(f"{v:.4f}" for v in logs))]) if self.words else None
-        scores = []
-        shapes = form(text)
-        for i, start in enumerate(self.prior):
-            score = F.lit(start)
-            for name, seen in self.forms.items():
-                cases = reduce(lambda c, kv: c.when(shapes[name] == kv[0], F.lit(kv[1][i])), seen.items(), F)
-                score += F.coalesce(cases, F.lit(0.0))
-            if weight is not None:
-                place = F.lit(i)
-                score += F.aggregate(known, F.lit(0.0), lambda s, w: s + F.get(F.split(weight[w], r"\|"), place).cast("double"))
-            scores.append(score)
-        return parts(F.array(*scores))
+
+        def numbers(logs: list[float]) -> Column:
+            return F.array(*map(F.lit, logs))
+
+        none = numbers([0.0] * len(self.domains))
+        terms = [numbers(self.prior)]
+        for name, seen in self.forms.items():
+            cases = reduce(lambda c, kv: c.when(F.col(name) == kv[0], numbers(kv[1])), seen.items(), F)
+            terms.append(cases.otherwise(none))
+        if self.words:
+            weight = F.create_map(*(c for w, logs in self.words.items() for c in (F.lit(w), numbers(logs))))
+            terms.append(F.aggregate("marked", none, lambda s, w: F.zip_with(s, weight[w], lambda a, b: a + b)))
+        return parts(reduce(lambda x, y: F.zip_with(x, y, lambda a, b: a + b), terms))
 
 
 def parts(scores: Column) -> Column:
@@ -192,11 +201,15 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     """
     model = learn(docs, labels, text, key)
     body = F.coalesce(F.col(text), F.lit(""))
-    scored = docs.select(F.col(key).alias("doc_id"), F.xxhash64(F.col(key), body).alias("draw"), tokens(body).alias("tokens"),
-                         model.posterior(body).alias("posterior"))
-    folder = f"{scratch_dir(docs.sparkSession, 'mixing')}/scored"
-    scored.write.parquet(folder)
-    scored = docs.sparkSession.read.schema(scored.schema).parquet(folder)
+    # Written once: the texts are read once, and each property of a text is computed once.
+    seen = docs.select(F.col(key).alias("doc_id"), F.xxhash64(F.col(key), body).alias("draw"), tokens(body).alias("tokens"),
+                       *model.features(body))
+    folder = scratch_dir(docs.sparkSession, "mixing")
+    seen.write.parquet(f"{folder}/seen")
+    scored = (docs.sparkSession.read.schema(seen.schema).parquet(f"{folder}/seen")
+              .select("doc_id", "draw", "tokens", model.posterior().alias("posterior")))
+    scored.write.parquet(f"{folder}/scored")
+    scored = docs.sparkSession.read.schema(scored.schema).parquet(f"{folder}/scored")
     path = fit(scored, model.domains, targets, limit)
     chance = F.pmod("draw", F.lit(1 << 20)) / float(1 << 20)
     names = F.array(*map(F.lit, model.domains)) if model.domains else F.array().cast("array<string>")

@@ -104,9 +104,13 @@ def base_spans(text: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Words that hold a digit or an equals sign, without punctuation at their end."""
-    trimmed = F.transform(spans(text, TOKEN), lambda s: F.struct(
-        s["start"].alias("start"), F.regexp_replace(s["value"], r"[.,;:!?)\"'\]]++$", "").alias("value"), s["before"].alias("before")))
+    """Words that hold a digit or an equals sign, without punctuation around them."""
+    def trim(s: Column) -> Column:
+        value = F.regexp_replace(s["value"], r"^[(\"'\[]++", "")
+        return F.struct((s["end"] - F.length(value)).alias("start"),
+                        F.regexp_replace(value, r"[.,;:!?)\"'\]]++$", "").alias("value"), s["before"].alias("before"))
+
+    trimmed = F.transform(spans(text, TOKEN), trim)
     return F.when(text.rlike("[0-9=]"), trimmed).otherwise(F.array().cast("array<struct<start:int,value:string,before:string>>"))
 
 

@@ -65,7 +65,7 @@ def test_learned_spans(spark):
         elif i % 10 == 5:
             secret = "password=" + "".join(pick.choices("abcdefgh234567", k=10))
         if secret:
-            words[15] = secret + ","
+            words[15] = f'"{secret}",'
         rows.append((i, " ".join(words), secret))
     docs = spark.createDataFrame(rows, "doc_id long, text string, secret string")
     got = {r.doc_id: r.spans for r in personal_data.personal_data_report(personal_data.find_personal_data(docs)).collect()}
