@@ -23,37 +23,46 @@ def comparable(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
-def repeated_places(digests: DataFrame, digest: str = "digest") -> DataFrame:
-    """Filter words (word, places) with the places that at least two rows hit.
+def place(key: Column) -> Column:
+    """Place of a key in the filter."""
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS * 64))
 
-    Rows are combined by place before the shuffle, so a text that makes up a
-    third of the table sends one row per task.  The result has at most
-    FILTER_WORDS rows of 16 bytes whatever the input's size.
+
+def filter_words(places: DataFrame) -> DataFrame:
+    """The filter (word, places) with every ``place`` of the input set.
+
+    It has at most FILTER_WORDS rows of 16 bytes whatever the input's size.
     """
-    hits = digests.select(place(F.col(digest)).alias("place")).groupBy("place").count()
-    return (hits.where("count > 1")
-            .groupBy(F.shiftright("place", 6).alias("word"))
+    return (places.groupBy(F.shiftright("place", 6).alias("word"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("places")))
 
 
-def place(digest: Column) -> Column:
-    """Place of a digest in the filter."""
-    return F.pmod(F.xxhash64(digest), F.lit(FILTER_WORDS * 64))
+def repeated_places(digests: DataFrame, digest: str = "digest") -> DataFrame:
+    """Filter with the places that at least two rows hit.
+
+    Rows are combined by place before the shuffle, so a text that makes up a
+    third of the table sends one row per task.
+    """
+    hits = digests.select(place(F.col(digest)).alias("place")).groupBy("place").count()
+    return filter_words(hits.where("count > 1"))
 
 
-def split_by_filter(rows: DataFrame, digest: str = "digest") -> DataFrame:
-    """Add boolean ``repeated``: false only if no other row has the same digest.
+def marked_by_filter(rows: DataFrame, key: Column, words: DataFrame, name: str) -> DataFrame:
+    """Add boolean ``name``: false only if the filter certainly lacks ``key``.
 
     The filter is broadcast: its size is bounded by FILTER_WORDS.
     """
-    words = repeated_places(rows, digest)
-    at = place(F.col(digest))
-    return (rows.withColumn("_place", at)
+    return (rows.withColumn("_place", place(key))
             .join(F.broadcast(words), F.shiftright("_place", 6) == F.col("word"), "left")
-            .withColumn("repeated", F.coalesce(F.expr("(shiftright(places, cast(_place & 63 as int)) & 1L) = 1L"), F.lit(False)))
+            .withColumn(name, F.coalesce(F.expr("(shiftright(places, cast(_place & 63 as int)) & 1L) = 1L"), F.lit(False)))
             .drop("_place", "word", "places"))
 
 
+def split_by_filter(rows: DataFrame, digest: str = "digest") -> DataFrame:
+    """Add boolean ``repeated``: false only if no other row has the same digest."""
+    return marked_by_filter(rows, F.col(digest), repeated_places(rows, digest), "repeated")
+
+
 def duplicate_report(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document, dropped ones too: doc_id, keep_id, group_size, kept, text_sha256.
 

@@ -6,7 +6,9 @@ variant are at most one edit apart.  Within a variant only the earliest line
 counts, so a template with a million fillings costs one comparison a line.
 
 Lines one edit apart also share their first or their last words.  Only lines
-that share such an end with another line emit variants.
+that share such an end with another line emit variants.  Bounded filters keep
+texts that need no comparison out of the shuffles; what they let through by
+chance is sorted out by the exact joins behind them.
 """
 
 from __future__ import annotations
@@ -14,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedyard.llm.exact_dedup import filter_words, marked_by_filter, place
 from feedyard.llm.frames import table
 from feedyard.session import scratch_dir
 
 # Words of a shared end, and the lengths of the lines that are compared by it.
 # Neighbouring lengths always have an end in common; shorter lines are only
 # compared exactly, as one word is too much of them.
+SAME, LESS, WHOLE = range(3)
 ENDS = ((4, 9, 17), (8, 17, 33), (16, 33, 1 << 30))
 
 
@@ -43,15 +47,15 @@ def line_ends(words: Column) -> Column:
 
 
 def variants(lines: DataFrame) -> DataFrame:
-    """hash, first and key of each variant; ``kind`` tells what it may meet.
+    """order and key of each variant; ``kind`` tells what it may meet.
 
-    ``same``: the line without its i-th word, for lines that differ in that
-    word.  ``less`` and ``whole``: the same without regard to i, for a line
+    SAME: the line without its i-th word, for lines that differ in that
+    word.  LESS and WHOLE: the same without regard to i, for a line
     that has one word fewer, which emits itself.  Keys combine one hash per
     word and place, so running sums give all variants of a line in one pass.
     """
-    words = lines.select("hash", "first", F.posexplode("words").alias("i", "word"))
-    line = Window.partitionBy("hash")
+    words = lines.select("order", F.posexplode("words").alias("i", "word"))
+    line = Window.partitionBy("order")
     upto = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = (words.withColumn("here", F.xxhash64("word", "i")).withColumn("left", F.xxhash64("word", F.col("i") - 1))
               .withColumn("before", F.bit_xor("here").over(upto).bitwiseXOR(F.col("here")))
@@ -59,12 +63,12 @@ def variants(lines: DataFrame) -> DataFrame:
               .withColumn("whole", F.bit_xor("here").over(line)))
     rest = F.col("before").bitwiseXOR(F.col("after"))
 
-    def variant(kind: str, key: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), key.alias("key"))
+    def variant(kind: int, key: Column) -> Column:
+        return F.struct(F.lit(kind).cast("byte").alias("kind"), key.alias("key"))
 
-    emitted = F.array_compact(F.array(variant("same", F.xxhash64(rest, "i")), variant("less", rest),
-                                      F.when(F.col("i") == 0, variant("whole", F.col("whole")))))
-    return summed.select("hash", "first", F.explode(emitted).alias("v")).select("hash", "first", "v.*")
+    emitted = F.array_compact(F.array(variant(SAME, F.xxhash64(rest, "i")), variant(LESS, rest),
+                                      F.when(F.col("i") == 0, variant(WHOLE, F.col("whole")))))
+    return summed.select("order", F.explode(emitted).alias("v")).select("order", "v.*")
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -77,21 +81,22 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
-    """Hashes of the lines that are one edit from an earlier line.
+    """``order`` of the lines that are one edit from an earlier line.
 
-    ``lines`` has hash, first and words of each distinct line.
+    ``lines`` has the words of each distinct line and its ``order``, a
+    number that grows with its first place in the corpus.
     """
     emitted = variants(lines)
-    place = F.struct("first", "hash")
-    earliest = (emitted.groupBy(F.when(F.col("kind") == "same", 1).otherwise(0).alias("same"), "key")
-                .agg(F.min(F.when(F.col("kind") != "less", place)).alias("stays"), F.min(F.when(F.col("kind") == "less", place)).alias("longer"),
-                     F.count("*").alias("n")).where("n > 1"))
-    met = (emitted.withColumn("same", F.when(F.col("kind") == "same", 1).otherwise(0)).join(earliest, ["same", "key"])
-           .withColumn("other", F.when(F.col("kind") == "whole", F.col("longer")).otherwise(F.col("stays")))
-           .where(F.col("other.first") < F.col("first")))
-    pairs = met.groupBy("hash").agg(F.min("other").alias("other")).select("hash", F.col("other.hash").alias("earlier"))
-    own, theirs = lines.select("hash", F.col("words").alias("a")), lines.select(F.col("hash").alias("earlier"), F.col("words").alias("b"))
-    return pairs.join(own, "hash").join(theirs, "earlier").where(one_edit_apart(F.col("a"), F.col("b"))).select("hash")
+    earliest = (emitted.groupBy("key").agg(F.min(F.when(F.col("kind") == SAME, F.col("order"))).alias("same"),
+                                           F.min(F.when(F.col("kind") == WHOLE, F.col("order"))).alias("whole"),
+                                           F.min(F.when(F.col("kind") == LESS, F.col("order"))).alias("less"), F.count("*").alias("n"))
+                .where("n > 1"))
+    met = marked_by_filter(emitted, F.col("key"), filter_words(earliest.select(place(F.col("key")).alias("place"))), "shared")
+    other = F.when(F.col("kind") == SAME, F.col("same")).when(F.col("kind") == WHOLE, F.col("less")).otherwise(F.col("whole"))
+    pairs = (met.where("shared").join(earliest, "key").withColumn("earlier", other).where("earlier < order")
+             .groupBy("order").agg(F.min("earlier").alias("earlier")))
+    own, theirs = lines.select("order", F.col("words").alias("a")), lines.select(F.col("order").alias("earlier"), F.col("words").alias("b"))
+    return pairs.join(own, "order").join(theirs, "earlier").where(one_edit_apart(F.col("a"), F.col("b"))).select("order")
 
 
 def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -113,26 +118,37 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
     ends = distinct.select("hash", "first", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("hash").alias("x"), F.max("hash").alias("y")).where("x != y").select("end")
     open_ = ends.join(shared, "end").select("hash", "first").distinct()
-    worded = lines.select("hash", "words").join(open_.select("hash"), "hash", "left_semi").groupBy("hash").agg(F.any_value("words").alias("words"))
-    candidates = open_.join(worded, "hash")
+    filled = filter_words(shared.select(place(F.col("end")).alias("place")))
+    worded = lines.where("hash IS NOT NULL").select("hash", F.concat_ws(" ", "words").alias("line"), F.explode(line_ends(F.col("words"))).alias("end"))
+    worded = marked_by_filter(worded, F.col("end"), filled, "open").where("open").groupBy("hash").agg(F.any_value("line").alias("line"))
+    # Numbers given within sorted ranges follow the order of the corpus.
+    candidates = (open_.join(worded, "hash").repartitionByRange("first").sortWithinPartitions("first")
+                  .select("hash", "line", F.monotonically_increasing_id().alias("order")))
     candidates.write.parquet(f"{folder}/candidates")
-    near = near_repeats(spark.read.schema(candidates.schema).parquet(f"{folder}/candidates"))
-    near = near.withColumn("near", F.lit(True))
+    candidates = spark.read.schema(candidates.schema).parquet(f"{folder}/candidates")
+    near = (near_repeats(candidates.select("order", F.split("line", " ").alias("words"))).join(candidates, "order")
+            .select("hash", F.lit(True).alias("near")))
     # Lines that occur once and resemble no earlier line need no decision.
     decided = distinct.join(near, "hash", "left").where("n > 1 OR near").select("hash", "first", F.coalesce("near", F.lit(False)).alias("near"))
     kept = F.coalesce(~F.col("near") & (F.struct("doc", "number") == F.col("first")), F.lit(True))
     flags = (lines.select("doc", "number", "hash").join(decided, "hash", "left").groupBy("doc")
              .agg(F.array_sort(F.collect_set(F.struct("number", kept.alias("kept")))).alias("flags"))
              .where(F.exists("flags", lambda f: ~f["kept"])))
+    flags.write.parquet(f"{folder}/flags")
+    flags = spark.read.schema(flags.schema).parquet(f"{folder}/flags")
     body = F.coalesce(F.col(text), F.lit(""))
     whole = docs.select(F.col(key).alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("hash"))
+    # Documents that lose no line are not shuffled.
+    changed = filter_words(flags.select(place(F.col("doc.text")).alias("place")))
+    whole = marked_by_filter(whole, F.col("hash"), changed, "changed")
     same = F.col("doc_id").eqNullSafe(F.col("doc.id")) & (F.col("hash") == F.col("doc.text"))
     left = F.filter(F.arrays_zip(F.split("text", "\n").alias("line"), F.col("flags")), lambda x: x["flags"]["kept"])
     removed = F.size(F.filter("flags", lambda f: ~f["kept"]))
-    return whole.join(flags, same, "left").select(
-        "doc_id", F.when(F.col("flags").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda x: x["line"]), "\n")).alias("text"),
-        F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
-        F.when(F.col("flags").isNull(), 0).otherwise(removed).cast("long").alias("n_removed"))
+    n_lines = F.size(F.split("text", "\n")).cast("long").alias("n_lines")
+    return (whole.where("NOT changed").select("doc_id", "text", n_lines, F.lit(0).cast("long").alias("n_removed"))
+            .unionByName(whole.where("changed").join(flags, same, "left").select(
+                "doc_id", F.when(F.col("flags").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda x: x["line"]), "\n")).alias("text"),
+                n_lines, F.when(F.col("flags").isNull(), 0).otherwise(removed).cast("long").alias("n_removed"))))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
