@@ -80,13 +80,16 @@ def one_edit_apart(a: Column, b: Column) -> Column:
     return shared(a, b) + shared(F.reverse(a), F.reverse(b)) >= F.greatest(F.size(a), F.size(b)) - 1
 
 
-def near_repeats(lines: DataFrame) -> DataFrame:
+def near_repeats(lines: DataFrame, folder: str) -> DataFrame:
     """``order`` of the lines that are one edit from an earlier line.
 
     ``lines`` has the words of each distinct line and its ``order``, a
-    number that grows with its first place in the corpus.
+    number that grows with its first place in the corpus.  The variants are
+    written to ``folder`` once.
     """
     emitted = variants(lines)
+    emitted.write.parquet(f"{folder}/variants")
+    emitted = lines.sparkSession.read.schema(emitted.schema).parquet(f"{folder}/variants")
     earliest = (emitted.groupBy("key").agg(F.min(F.when(F.col("kind") == SAME, F.col("order"))).alias("same"),
                                            F.min(F.when(F.col("kind") == WHOLE, F.col("order"))).alias("whole"),
                                            F.min(F.when(F.col("kind") == LESS, F.col("order"))).alias("less"), F.count("*").alias("n"))
@@ -126,7 +129,7 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
                   .select("hash", "line", F.monotonically_increasing_id().alias("order")))
     candidates.write.parquet(f"{folder}/candidates")
     candidates = spark.read.schema(candidates.schema).parquet(f"{folder}/candidates")
-    near = (near_repeats(candidates.select("order", F.split("line", " ").alias("words"))).join(candidates, "order")
+    near = (near_repeats(candidates.select("order", F.split("line", " ").alias("words")), folder).join(candidates, "order")
             .select("hash", F.lit(True).alias("near")))
     # Lines that occur once and resemble no earlier line need no decision.
     decided = distinct.join(near, "hash", "left").where("n > 1 OR near").select("hash", "first", F.coalesce("near", F.lit(False)).alias("near"))
