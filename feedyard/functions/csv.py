@@ -81,9 +81,13 @@ def number_problem(text: Column) -> Column:
             .when(F.abs(text.try_cast("double")) > F.lit(FLOAT_MAX), F.lit("out_of_range")))
 
 
+# Date and time of an ISO-8601 instant; a cast alone also takes a bare year or hour.
+INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
+
+
 def instant_problem(text: Column) -> Column:
     """Why an instant field cannot be stored as a timestamp."""
-    return F.when(text.isNotNull() & text.try_cast("timestamp").isNull(), F.lit("unparseable"))
+    return F.when(text.isNotNull() & (~text.rlike(INSTANT) | text.try_cast("timestamp").isNull()), F.lit("unparseable"))
 
 
 def text_problem(text: Column, limit: int) -> Column:

@@ -95,13 +95,12 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, columns: list[str], *,
     tgt = target if tracked else target.withColumn(SEQ, F.lit(None).cast("bigint"))
     keys = tgt.select(key).filter(F.col(key).isNotNull())
     keyed = batch.filter(F.col(key).isNotNull())
-    matched = keyed.join(keys, key, "left_semi")
     fresh = keyed.join(keys, key, "left_anti").unionByName(batch.filter(F.col(key).isNull()))
 
-    b = matched.select(key, *[F.col(c).alias(f"_b_{c}") for c in values],
+    b = keyed.select(key, *[F.col(c).alias(f"_b_{c}") for c in values],
                        F.col("_updated").alias("_b__updated"), F.col(SEQ).alias("_b__seq"),
                        F.lit(True).alias("_hit"))
-    joined = tgt.join(b, key, "left")
+    joined = tgt.filter(F.col(key).isNotNull()).join(b, key, "left")
     take = F.col("_hit") & (F.col(SEQ).isNull() | (F.col("_b__seq") > F.col(SEQ)))
     kept = []
     for c in columns:
@@ -112,7 +111,8 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, columns: list[str], *,
         else:
             kept.append(F.col(c))
     kept.append(F.when(take, F.col("_b__seq")).otherwise(F.col(SEQ)).alias(SEQ))
-    existing = joined.select(*kept)
+    # Rows without a key match nothing and stay out of the join, where they would meet in one task.
+    existing = joined.select(*kept).unionByName(tgt.filter(F.col(key).isNull()).select(*columns, SEQ))
 
     if surrogate is not None:
         start = max_id(tgt, surrogate)
@@ -136,5 +136,6 @@ def lookup_key(rows: DataFrame, parent: DataFrame, on: str, take: str, into: str
     is unique, so the join never multiplies rows.
     """
     ref = parent.select(F.col(on).alias("_k"), F.col(take).alias("_v")).filter(F.col("_k").isNotNull())
-    out = rows.join(ref, rows[on] == ref["_k"], "left")
-    return out.withColumn(into, F.col("_v").cast("bigint")).drop("_k", "_v")
+    keyed = rows.filter(F.col(on).isNotNull())
+    found = keyed.join(ref, keyed[on] == ref["_k"], "left").withColumn(into, F.col("_v").cast("bigint")).drop("_k", "_v")
+    return found.unionByName(rows.filter(F.col(on).isNull()).withColumn(into, F.lit(None).cast("bigint")))

@@ -80,11 +80,11 @@ def run_jokes(responses: DataFrame, root: str, initial: DataFrame | None = None,
     Decodes every fetch, writes rejected fetches with their reason to the
     quarantine, writes the loaded ones to this load's stage, upserts the
     stage into the current table (``initial`` when nothing is published
-    yet) and publishes it.  A ``batch`` already published is skipped.
+    yet) and publishes it.  A ``batch`` ever published is skipped.
     """
     spark = configure(responses.sparkSession)
     store = TableStore(spark, f"{root}/warehouse")
-    if batch is not None and store.published_batch() == batch:
+    if batch is not None and store.published(batch):
         return {"skipped": batch}
     load = batch or uuid.uuid4().hex[:12]
     decoded = decode_jokes(spread(responses))

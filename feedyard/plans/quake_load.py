@@ -72,13 +72,14 @@ def satellite_of(current: DataFrame, spec) -> DataFrame:
     return current.select(F.col("id").alias("event_id"), *spec.names[1:])
 
 
-def warehouse_tables(decoded: DataFrame, store: TableStore | None = None) -> dict[str, DataFrame]:
+def warehouse_tables(decoded: DataFrame, store: TableStore | None = None,
+                     batch: DataFrame | None = None) -> dict[str, DataFrame]:
     """New contents of the fact and satellites after upserting all runs.
 
-    Without a store the targets start empty.  The collapsed runs are
-    persisted once and feed all four upserts.
+    Without a store the targets start empty.  ``batch`` holds the collapsed
+    runs where the caller has them already.
     """
-    batch = collapse(warehouse_rows(decoded)).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = collapse(warehouse_rows(decoded)) if batch is None else batch
     spark = decoded.sparkSession
     out = {}
 
@@ -133,12 +134,12 @@ def run_quakes(responses: DataFrame, root: str, batch: str | None = None, histor
     fetches to the history (partitioned by year bucket and load, so a
     repeated load replaces its own partitions), then upsert the fact and
     satellites, check their keys and publish them together.  A ``batch``
-    already published is skipped, which makes stream retries harmless.
+    ever published is skipped, which makes stream retries harmless.
     ``history=False`` loads only the warehouse.  Returns a summary dict.
     """
     spark = configure(responses.sparkSession)
     store = TableStore(spark, f"{root}/warehouse")
-    if batch is not None and store.published_batch() == batch:
+    if batch is not None and store.published(batch):
         return {"skipped": batch}
     load = batch or uuid.uuid4().hex[:12]
 
@@ -150,9 +151,13 @@ def run_quakes(responses: DataFrame, root: str, batch: str | None = None, histor
     if history:
         append_history(staged, root, load)
 
-    tables = warehouse_tables(staged, store)
     version = store.next_version()
-    written = {name: store.write(version, name, df, LAYOUTS.get(name)) for name, df in tables.items()}
+    collapsed = collapse(warehouse_rows(staged)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:  # kept for the four upserts only, so that a long stream does not fill the executors' disks
+        tables = warehouse_tables(staged, store, collapsed)
+        written = {name: store.write(version, name, df, LAYOUTS.get(name)) for name, df in tables.items()}
+    finally:
+        collapsed.unpersist()
     store.write(version, "fact_by_magnitude", written["fact"], LAYOUTS["fact_by_magnitude"])
     checks.fail_on_violations(integrity_checks(spark, written))
     store.commit(version, [*written, "fact_by_magnitude"], batch=load)
@@ -166,15 +171,20 @@ def append_history(decoded: DataFrame, root: str, load: str) -> None:
     written again replaces its own partitions, so it never adds copies.
     """
     history = history_rows(decoded).withColumn("load", F.lit(load))
-    # Range partitioning on (bucket, time) gives each task one or two
-    # buckets, files ordered by time, and splits a hot year over many tasks.
-    history = history.repartitionByRange("time_bucket", "time").sortWithinPartitions("time_bucket", "time")
+    # Range partitioning gives each task one or two buckets and files ordered
+    # by time; the load time splits the many copies of one event.
+    order = ("time_bucket", "time", "updated_at")
+    history = history.repartitionByRange(*order).sortWithinPartitions(*order)
     append_partitioned(history, f"{root}/history", ["time_bucket", "load"])
 
 
+# Declared, because a reader that guesses takes buckets such as 2024 for numbers.
+HISTORY_SCHEMA = f"{QUAKE_HISTORY.ddl}, time_bucket string, load string"
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The whole event history (copies included), without the load column."""
-    return spark.read.parquet(f"{root}/history").drop("load")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history").drop("load")
 
 
 def read_warehouse(spark: SparkSession, root: str) -> DataFrame:

@@ -84,8 +84,13 @@ def quake_conform_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quake_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """How far each fetch loads: http_error, empty, undecodable, history_only, warehouse."""
-    return decoded(spark, root).select("fetch_id", "run_seq", "run_date", "data_lines", "outcome")
+    """How far each fetch loads: http_error, empty, undecodable, history_only, warehouse.
+
+    Rejected fetches are written to a quarantine table with their reason.
+    """
+    d = decoded(spark, root)
+    replace(ql.quarantine(d), scratch_dir(spark, "quake_quarantine"))
+    return d.select("fetch_id", "run_seq", "run_date", "data_lines", "outcome")
 
 
 def quake_stage_after_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +132,7 @@ def quake_history_buckets(spark: SparkSession, root: str) -> DataFrame:
 
 def read_range(spark: SparkSession, path: str, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """History rows with lo <= time < hi, reading only the buckets that can hold them."""
-    h = spark.read.parquet(path)
+    h = spark.read.schema(ql.HISTORY_SCHEMA).parquet(path)
     return h.filter(F.col("time_bucket").isin(*buckets_between(lo, hi))
                     & (F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
 

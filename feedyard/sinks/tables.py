@@ -5,9 +5,9 @@ reads fails and leaves it empty.  So every load writes the new contents of
 each table it changes into a fresh version folder, and only then appends
 one line to the folder's publish log naming the version of every table.
 Readers follow the latest line of the log, so they see either all tables
-of a load or none.  The log also records the id of the stream batch that
-made the version, which lets a retried micro-batch see that it already
-ran.
+of a load or none.  The log also records the id of the load that made the
+version, which lets a retried micro-batch see that it already ran, even if
+other loads were published since.
 
 The append-only history is different: it is partitioned by time bucket and
 by the load that wrote it, and a load overwrites only its own partitions,
@@ -33,11 +33,17 @@ class TableStore:
 
     def latest(self):
         """The latest log entry as a Row (version, batch, tables), or None."""
+        log = self.log()
+        return None if log is None else log.orderBy(F.col("version").desc()).limit(1).first()
+
+    def log(self) -> DataFrame | None:
+        """All log entries, None before the first publish; any other failure to read them is raised."""
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(self._log)
-            return log.orderBy(F.col("version").desc()).limit(1).first()
-        except AnalysisException:
-            return None
+            return self.spark.read.schema(LOG_SCHEMA).json(self._log)
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version={version}"
@@ -53,9 +59,10 @@ class TableStore:
         df = self.read(name)
         return df if df is not None else self.spark.createDataFrame([], ddl)
 
-    def published_batch(self) -> str | None:
-        entry = self.latest()
-        return entry["batch"] if entry is not None else None
+    def published(self, batch: str) -> bool:
+        """Whether any publish so far, not only the latest, was made by load ``batch``."""
+        log = self.log()
+        return log is not None and not log.where(F.col("batch") == batch).isEmpty()
 
     def ensure(self, ddls: dict[str, str]) -> None:
         """Publish empty tables for names never published; existing data stays."""

@@ -16,6 +16,7 @@ body, so the guard rejects it like an HTTP error.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -42,7 +43,7 @@ def fetch(requests: DataFrame, url: str = "url", timeout: float = 10.0, tasks: i
                 return status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, OSError) as err:
+        except (urllib.error.URLError, OSError, http.client.HTTPException) as err:
             return None, str(err)
 
     send = transport or urllib_transport

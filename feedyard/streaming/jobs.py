@@ -54,7 +54,6 @@ def quake_sliding_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_dir(spark, "quake_sliding")
     decoded = qf.staged(qf.decode_fetches(landed.spread(landed.quake_responses(spark, root))), f"{out}/decoded")
     ql.append_history(decoded, out, "initial")
-    schema = spark.read.parquet(f"{out}/history").schema
-    stream = spark.readStream.schema(schema).parquet(f"{out}/history")
+    stream = spark.readStream.schema(ql.HISTORY_SCHEMA).parquet(f"{out}/history")
     sliding_counts(stream, f"{out}/sliding", f"{out}/_checkpoint")
     return window_totals(spark, f"{out}/sliding")

@@ -3,15 +3,17 @@
 Landed responses arrive as files; each micro-batch is applied with the
 same batch loader a one-off job uses, through ``foreachBatch``.  Progress
 is kept in the query's checkpoint.  A micro-batch that is retried after a
-failure carries the same batch id, and the loaders skip a batch id they
-already published, so NULL-key inserts, surrogate ids and history rows
-are applied exactly once.  There is no watermark: a late or re-run fetch
+failure carries the same load id, and the loaders skip a load id they ever
+published, so NULL-key inserts, surrogate ids and history rows are applied
+exactly once.  Load ids name the stream and the batch, so that several
+streams and one-off loads can write to the same tables.  There is no watermark: a late or re-run fetch
 is applied whenever it arrives, and the run order decides which values
 win.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +37,31 @@ def table_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.[p]arquet"
 
 
+def load_ids(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
+    """Load id of each batch of the stream with this checkpoint.
+
+    Batch numbers start anew with every checkpoint.  The stream's own id is
+    stored there before its first batch, and stays the same over restarts.
+    """
+    @functools.cache
+    def stream() -> str:
+        written = spark.read.text(f"{checkpoint.rstrip('/')}/metadata")
+        return written.select(F.get_json_object("value", "$.id")).first()[0]
+
+    return lambda batch_id: f"{stream()}-{batch_id}"
+
+
 def load_stream(stream: DataFrame, load: Callable[[DataFrame, str], object], checkpoint: str,
                 processing_time: str | None = None):
-    """Start applying each micro-batch with ``load(batch, batch_id)``.
+    """Start applying each micro-batch with ``load(batch, load_id)``.
 
     Without ``processing_time`` the query drains what is available and
     stops (``availableNow``); with it, it runs on that interval.
     """
+    name = load_ids(stream.sparkSession, checkpoint)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        load(batch, str(batch_id))
+        load(batch, name(batch_id))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -73,10 +91,11 @@ def sliding_counts(stream: DataFrame, sink_root: str, checkpoint: str, width: st
               .groupBy(F.window("time", width, slide).alias("w"), "net", "id")
               .agg(F.count(F.lit(1)).alias("rows")))
     store = TableStore(spark, sink_root)
+    name = load_ids(spark, checkpoint)
     keys = ["window_start", "window_end", "net", "id"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if store.published_batch() == str(batch_id):
+        if store.published(name(batch_id)):
             return
         fresh = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                              "net", "id", "rows")
@@ -85,7 +104,7 @@ def sliding_counts(stream: DataFrame, sink_root: str, checkpoint: str, width: st
             cond = [old[k].eqNullSafe(fresh[k]) for k in keys]
             kept = old.join(fresh.select(*keys), cond, "left_anti")
             fresh = kept.unionByName(fresh)
-        store.publish({"window_counts": fresh}, batch=str(batch_id))
+        store.publish({"window_counts": fresh}, batch=name(batch_id))
 
     (counts.writeStream.outputMode("update").foreachBatch(merge)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
