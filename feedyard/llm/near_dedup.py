@@ -31,7 +31,7 @@ from feedyard.session import scratch_dir
 WORDS = 5             # words of a shingle
 SIMILARITY = 0.8      # least weighted Jaccard similarity of near duplicates
 BANDS, ROWS = 25, 5   # a pair at 0.8 shares no band once in 20,000 times
-MORE_LEADERS = 8      # growth of the number of leaders from one pass to the next
+MORE_LEADERS = 32     # growth of the number of leaders from one pass to the next
 BLOCK = 1 << 17       # shingles signed at once
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -91,7 +91,13 @@ def similarity(a: str, b: str) -> float:
     return float(shared / total) if total else 1.0
 
 
-counted = functools.lru_cache(maxsize=8)(shingles)
+# A text is compared with several others; many short ones or a few long ones are remembered.
+SHORT = 1 << 14
+short_counted, long_counted = functools.lru_cache(maxsize=1024)(shingles), functools.lru_cache(maxsize=8)(shingles)
+
+
+def counted(text: str) -> tuple[np.ndarray, np.ndarray]:
+    return (short_counted if len(text) < SHORT else long_counted)(text)
 
 
 def signatures(found: list[tuple[np.ndarray, np.ndarray]], size: int = BANDS * ROWS) -> np.ndarray:
