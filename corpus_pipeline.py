@@ -30,7 +30,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def target_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lower the share of poor and hostile texts to its target; no document is repeated."""
-    return mixing.mixed(docs, mixing.domain_labels(spark, folder), mixing.TARGETS)
+    return mixing.mixed(docs, mixing.domain_labels(spark, folder), mixing.TARGETS, whole_domain="sound")
 
 
 def token_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -157,11 +157,12 @@ def rate(posterior: Column, path: list[list[float]], limit: float) -> Column:
     return F.aggregate(steps, F.lit(1.0), move)
 
 
-def fit(scored: DataFrame, domains: list[str], targets: dict[str, float], limit: float) -> list[list[float]]:
+def fit(scored: DataFrame, domains: list[str], targets: dict[str, float], limit: float, whole_domain: str | None) -> list[list[float]]:
     """Steps of projected gradient descent for the rates of ``scored`` (posterior, tokens).
 
     ``targets`` are shares.  The mixture is as large as the scarcest domain
-    allows within ``limit``.  Each step is an aggregation in Spark that
+    allows within ``limit``, or as ``whole_domain`` allows; then scarcer
+    domains give what they have.  Each step is an aggregation in Spark that
     returns one sum per domain.
     """
     cells = scored.groupBy("posterior").agg(F.sum("tokens").alias("tokens"))
@@ -176,10 +177,11 @@ def fit(scored: DataFrame, domains: list[str], targets: dict[str, float], limit:
     there = totals(F.lit(1.0))
     whole = sum(there)
     wanted = [max(0.0, targets.get(d, 0.0)) for d in domains]
-    sizes = [limit * n * sum(wanted) / w for n, w in zip(there, wanted) if w > 0 and n > 0]
+    sizes = [limit * n * sum(wanted) / w for d, n, w in zip(domains, there, wanted)
+             if w > 0 and n > 0 and whole_domain in (None, d)]
     if not sizes or not whole:
         return []
-    aim = [min(sizes) * w / sum(wanted) if n > 0 else 0.0 for n, w in zip(there, wanted)]
+    aim = [min(min(sizes) * w / sum(wanted), limit * n) for n, w in zip(there, wanted)]
     path: list[list[float]] = []
     while len(path) < ROUNDS:
         now = totals(rate(F.col("posterior"), path, limit))
@@ -191,12 +193,13 @@ def fit(scored: DataFrame, domains: list[str], targets: dict[str, float], limit:
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], limit: float = 1.0, text: str = "text",
-                 key: str = "doc_id") -> DataFrame:
+                 key: str = "doc_id", whole_domain: str | None = None) -> DataFrame:
     """One row per document: doc_id, tokens, posterior, rate and copies.
 
     ``rate`` is the expected number of times the document is used and
     ``copies`` a whole number with that mean, drawn from a hash of id and
-    text.  With ``limit`` 1 no document is repeated.  A NULL text is empty.
+    text.  With ``limit`` 1 no document is repeated.  Documents of
+    ``whole_domain`` are all used, even if a scarcer domain then misses its share.  A NULL text is empty.
     Without labels or reachable targets every rate is 1.
     """
     model = learn(docs, labels, text, key)
@@ -210,7 +213,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
               .select("doc_id", "draw", "tokens", model.posterior().alias("posterior")))
     scored.write.parquet(f"{folder}/scored")
     scored = docs.sparkSession.read.schema(scored.schema).parquet(f"{folder}/scored")
-    path = fit(scored, model.domains, targets, limit)
+    path = fit(scored, model.domains, targets, limit, whole_domain)
     chance = F.pmod("draw", F.lit(1 << 20)) / float(1 << 20)
     names = F.array(*map(F.lit, model.domains)) if model.domains else F.array().cast("array<string>")
     return (scored.withColumn("rate", rate(F.col("posterior"), path, limit))
@@ -219,9 +222,9 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
 
 
 def mixed(docs: DataFrame, labels: DataFrame, targets: dict[str, float], limit: float = 1.0, text: str = "text",
-          key: str = "doc_id") -> DataFrame:
+          key: str = "doc_id", whole_domain: str | None = None) -> DataFrame:
     """``docs`` as often as their rates say, all columns as they were."""
-    rates = mixing_rates(docs, labels, targets, limit, text, key).select("draw", "copies").where("copies != 1").distinct()
+    rates = mixing_rates(docs, labels, targets, limit, text, key, whole_domain).select("draw", "copies").where("copies != 1").distinct()
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     packed = docs.select(F.xxhash64(F.col(key), F.coalesce(F.col(text), F.lit(""))).alias("draw"), row.alias("row"))
     return (packed.join(rates, "draw", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
@@ -235,4 +238,4 @@ def domain_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Rate at which each document enters a mixture of sound prose."""
-    return mixing_rates(table(spark, folder, "documents"), domain_labels(spark, folder), TARGETS).drop("draw")
+    return mixing_rates(table(spark, folder, "documents"), domain_labels(spark, folder), TARGETS, whole_domain="sound").drop("draw")

@@ -54,6 +54,8 @@ def test_documents_that_stay(corpus):
     got = mixing.mixed(docs, labels, {"sound": 0.97, "poor": 0.03, "hostile": 0.0})
     assert got.columns == docs.columns
     left = [truth[r.doc_id] for r in got.collect()]
+    scarce = mixing.mixed(docs, labels, {"sound": 0.2, "poor": 0.8, "hostile": 0.0}, whole_domain="sound").collect()
+    assert [truth[r.doc_id] for r in scarce].count("sound") >= 0.99 * list(truth.values()).count("sound")
     assert left.count("sound") >= 0.99 * list(truth.values()).count("sound")
     assert left.count("hostile") <= 0.02 * list(truth.values()).count("hostile")
     repeated = mixing.mixed(docs, labels, {"sound": 0.4, "poor": 0.3, "hostile": 0.3}, limit=4.0)
