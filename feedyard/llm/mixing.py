@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from feedyard.session import scratch_dir
 LEARNED_FROM = 20_000   # most labelled documents that the classifier is fitted on
 MARKERS = 64            # words that the classifier knows
 LEAST_SEEN = 8          # labelled documents that a known word occurs in
+LEAST_SURPRISE = 5.0    # standard deviations from chance that make a word a marker
 STEPS = 32              # parts into which a probability is divided
 ROUNDS = 60             # most steps of the fit
 CLOSE = 1e-4            # difference from the targets, as a share of all tokens, that ends the fit
@@ -48,40 +50,49 @@ def vocabulary(text: Column) -> Column:
 
 
 def form(text: Column) -> dict[str, Column]:
-    """Properties of a text's form in a few steps each."""
-    size = F.greatest(F.length(text), F.lit(1))
+    """Properties of a text's form in a few steps each; none depends on the text's length or language."""
+    def share(part: Column, whole: Column, steps: int) -> Column:
+        """Share of a part to the nearest step; the eighth and all above are one."""
+        return F.least(F.round(steps * part / F.greatest(whole, F.lit(1))), F.lit(8)).cast("int")
 
-    def share(letters: str, steps: int) -> Column:
-        """Share of the given characters; all from one part in ``steps`` / 8 on are one step."""
-        rest = F.length(F.regexp_replace(text, letters, ""))
-        return F.least(F.ceil(steps * (size - rest) / size), F.lit(8)).cast("int")
+    def letters(pattern: str) -> Column:
+        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
-    words = F.greatest(tokens(text), F.lit(1))
-    return {"marks": share(r"[^\p{L}\s.,]+", 80), "capitals": share(r"\p{Lu}+", 40),
-            "distinct": F.ceil(8 * F.size(F.array_distinct(F.split(text, " "))) / words).cast("int"),
-            "length": F.least(F.floor(F.log2(words)), F.lit(12)).cast("int")}
+    words = F.split(text, "[ \n]")
+    repeated = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: (a == b) & (a != ""))
+    return {"marks": share(letters(r"[^\p{L}\p{N}\s.,]+"), F.length(text), 40), "capitals": share(letters(r"\p{Lu}+"), F.length(text), 10),
+            "repeats": share(F.size(F.filter(repeated, lambda r: r)), F.size(words), 20)}
+
+
+def evidence(seen: dict[str, int], size: dict[str, int], domains: list[str]) -> list[float]:
+    """Log of how much more often something was seen in each domain than chance gives; rare things say little."""
+    n, total = sum(seen.values()), sum(size.values())
+    return [math.log((seen.get(d, 0) + 0.5) / (n * size[d] / total + 0.5)) for d in domains]
+
+
+def marked(text: Column, markers: Iterable[str]) -> Column:
+    """The markers that occur in a text."""
+    return F.array_intersect(F.array(*map(F.lit, markers)).cast("array<string>"), vocabulary(text))
 
 
 class DomainModel:
-    """Naive Bayes over a text's form and the marker words it has."""
+    """Naive Bayes over a text's form and the marker words it has.
+
+    Single missing words say nothing, as short texts lack most of them; a
+    text without any marker is judged by that and its form.
+    """
 
-    def __init__(self, domains: list[str], prior: dict[str, int], forms: dict, words: dict[str, dict[str, int]]):
+    def __init__(self, domains: list[str], prior: dict[str, int], forms: dict, words: dict[str, dict[str, int]],
+                 vocabularies: dict[str, int], unmarked: dict[str, int]):
         self.domains = domains
-        total = sum(prior.values())
-        self.prior = [math.log(prior[d] / total) for d in domains]
-        self.forms = {name: {x: [math.log((n.get(d, 0) + 0.5) / (prior[d] + 5)) for d in domains] for x, n in seen.items()}
-                      for name, seen in forms.items()}
-        # A missing word speaks too: its part of the score is in the prior, and a present word takes it back.
-        self.words = {}
-        for w, n in words.items():
-            chance = [(n.get(d, 0) + 0.1) / (prior[d] + 1) for d in domains]
-            self.prior = [s + math.log(1 - c) for s, c in zip(self.prior, chance)]
-            self.words[w] = [math.log(c / (1 - c)) for c in chance]
+        self.prior = [math.log(prior[d] / sum(prior.values())) for d in domains]
+        self.forms = {name: {x: evidence(n, prior, domains) for x, n in seen.items()} for name, seen in forms.items()}
+        self.words = {w: evidence(n, vocabularies, domains) for w, n in words.items()}
+        self.unmarked = evidence(unmarked, prior, domains)
 
     def features(self, text: Column) -> list[Column]:
         """What ``posterior`` needs of a text: its form and its marker words."""
-        marked = F.array_intersect(F.array(*map(F.lit, self.words)).cast("array<string>"), vocabulary(text))
-        return [*(c.alias(name) for name, c in form(text).items()), marked.alias("marked")]
+        return [*(c.alias(name) for name, c in form(text).items()), marked(text, self.words).alias("marked")]
 
     def posterior(self) -> Column:
         """Probabilities of the domains in whole parts of 1 / STEPS, as array<int> that adds up to STEPS.
@@ -100,6 +111,7 @@ class DomainModel:
             cases = reduce(lambda c, kv: c.when(F.col(name) == kv[0], numbers(kv[1])), seen.items(), F)
             terms.append(cases.otherwise(none))
         if self.words:
+            terms.append(F.when(F.size("marked") == 0, numbers(self.unmarked)).otherwise(none))
             weight = F.create_map(*(c for w, logs in self.words.items() for c in (F.lit(w), numbers(logs))))
             terms.append(F.aggregate("marked", none, lambda s, w: F.zip_with(s, weight[w], lambda a, b: a + b)))
         return parts(reduce(lambda x, y: F.zip_with(x, y, lambda a, b: a + b), terms))
@@ -137,11 +149,18 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     domains = sorted(prior)
     counts = (own.select("domain", F.explode(vocabulary(F.col("text"))).alias("word")).where("word != ''")
               .groupBy("word").agg(F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains))))
-    total = max(1, sum(prior.values()))
-    # Words whose share in a domain differs most from what chance gives, in standard deviations.
-    surprise = [F.abs(F.col(f"n{i}") - F.col("n") * prior[d] / total) / F.sqrt(F.col("n") * prior[d] / total) for i, d in enumerate(domains)]
-    best = counts.where(F.col("n") >= LEAST_SEEN).orderBy(F.desc(F.greatest(*surprise, F.lit(0.0), F.lit(0.0))), "word").limit(MARKERS).collect()
-    return DomainModel(domains, prior, forms, {r["word"]: {d: r[f"n{i}"] for i, d in enumerate(domains)} for r in best})
+    if not domains:
+        return DomainModel([], {}, {}, {}, {}, {})
+    # A domain's words are as many as the vocabularies of its documents hold together, so long documents do not mislead.
+    sums = counts.agg(*(F.sum(f"n{i}") for i in range(len(domains)))).first()
+    vocabularies = {d: n or 0 for d, n in zip(domains, sums)}
+    total = max(1, sum(vocabularies.values()))
+    chance = [F.greatest(F.col("n") * n / total, F.lit(1e-9)) for n in vocabularies.values()]
+    surprise = F.greatest(F.lit(0.0), F.lit(0.0), *((F.col(f"n{i}") - c) / F.sqrt(c) for i, c in enumerate(chance)))
+    best = (counts.where((F.col("n") >= LEAST_SEEN) & (surprise >= LEAST_SURPRISE)).orderBy(surprise.desc(), "word").limit(MARKERS).collect())
+    words = {r["word"]: {d: r[f"n{i}"] for i, d in enumerate(domains)} for r in best}
+    unmarked = {r["domain"]: r["count"] for r in own.where(F.size(marked(F.col("text"), words)) == 0).groupBy("domain").count().collect()}
+    return DomainModel(domains, prior, forms, words, vocabularies, unmarked)
 
 
 def rate(posterior: Column, path: list[list[float]], limit: float) -> Column:

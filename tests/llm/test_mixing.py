@@ -62,6 +62,13 @@ def test_documents_that_stay(corpus):
     assert repeated.count() > repeated.distinct().count()
 
 
+def test_short_texts_without_markers_stay(spark, corpus):
+    docs, labels, _ = corpus
+    short = spark.createDataFrame([(5000 + i, t, "x", 1) for i, t in enumerate(["Lumo.", "Nuta seva", "Ombra lina, tova fesa."])], docs.schema)
+    got = mixing.mixing_rates(docs.unionByName(short), labels, mixing.TARGETS, whole_domain="sound").where("doc_id >= 5000").collect()
+    assert len(got) == 3 and all(max(r.posterior, key=r.posterior.get) == "sound" for r in got)
+
+
 def test_odd_rows(spark, corpus):
     _, labels, _ = corpus
     docs = spark.createDataFrame([(1, None), (None, "grumf zark"), (2, ""), (3, "alba " * 50000), (3, "alba"), (3, "alba")], "doc_id long, text string")
