@@ -6,16 +6,18 @@ and a register keeps its earliest point.  Levels double in width, so a
 shingle that occurs w times needs about log(w) processes, and two texts
 agree on a register with the probability of their weighted similarity.
 
-Registers are banded into buckets.  In each bucket texts are compared with
-a few leaders first and linked texts become one class; further leaders are
-compared only with texts of other classes, until every bucket holds one
-class or all its pairs were compared.  So a large group of near copies costs
-about one comparison a text, and no link is lost to a cap.
+Registers are banded into buckets.  In each bucket texts are first compared
+with one leader, and linked texts become one class, so a large group of near
+copies costs about one comparison a text.  Buckets that still hold several
+classes are mostly texts that share a passage but little else.  Their texts
+are grouped anew by their rarest shingles: two texts that reach the
+similarity share one of the rarest fifth, and a common passage is not in it.
+Further leaders are compared until every group holds one class or all its
+pairs were compared, so no link is lost to a cap.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -32,6 +34,7 @@ WORDS = 5             # words of a shingle
 SIMILARITY = 0.8      # least weighted Jaccard similarity of near duplicates
 BANDS, ROWS = 25, 5   # a pair at 0.8 shares no band once in 20,000 times
 MORE_LEADERS = 32     # growth of the number of leaders from one pass to the next
+SLOTS = 1 << 20       # counters that tell common shingles from rare ones
 BLOCK = 1 << 17       # shingles signed at once
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -82,22 +85,29 @@ def word_digest(text: pa.Array) -> pa.Array:
     return pa.array([digest(words(t.as_py() or "")) for t in text], pa.binary())
 
 
-def similarity(a: str, b: str) -> float:
-    """Weighted Jaccard similarity of the shingles of two texts."""
-    (x, n), (y, m) = counted(a), counted(b)
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    shared = np.minimum(n[i], m[j]).sum()
-    total = n.sum() + m.sum() - shared
-    return float(shared / total) if total else 1.0
+def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Weighted Jaccard similarity of the shingles of each pair of texts.
 
-
-# A text is compared with several others; many short ones or a few long ones are remembered.
-SHORT = 1 << 14
-short_counted, long_counted = functools.lru_cache(maxsize=1024)(shingles), functools.lru_cache(maxsize=8)(shingles)
-
-
-def counted(text: str) -> tuple[np.ndarray, np.ndarray]:
-    return (short_counted if len(text) < SHORT else long_counted)(text)
+    Each distinct text is read once, and all partners of one text are
+    compared with it together, in blocks of bounded size.
+    """
+    left, right = left.dictionary_encode(), right.dictionary_encode()
+    one, other = (np.asarray(x.indices) for x in (left, right))
+    found = [shingles(t.as_py()) for t in right.dictionary]
+    sizes = np.array([len(x) for x, _ in found])
+    out, order = np.ones(len(one)), np.argsort(one, kind="stable")
+    for text, rows in zip(left.dictionary, np.split(order, np.cumsum(np.bincount(one))[:-1])):
+        own, times = shingles(text.as_py())
+        out[rows] = 1.0 * (sizes[other[rows]] == len(own))  # right if one of them has no words
+        rows = rows[sizes[other[rows]] > 0] if len(own) else rows[:0]
+        for block in np.split(rows, np.flatnonzero(np.diff(np.cumsum(sizes[other[rows]]) // BLOCK)) + 1):
+            if len(block):
+                theirs, counts = (np.concatenate([found[i][k] for i in other[block]]) for k in (0, 1))
+                starts = np.cumsum(sizes[other[block]]) - sizes[other[block]]
+                at = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
+                shared = np.add.reduceat(np.where(own[at] == theirs, np.minimum(times[at], counts), 0), starts)
+                out[block] = shared / (times.sum() + np.add.reduceat(counts, starts) - shared)
+    return out
 
 
 def signatures(found: list[tuple[np.ndarray, np.ndarray]], size: int = BANDS * ROWS) -> np.ndarray:
@@ -179,22 +189,21 @@ class Tables:
 
 
 def components(edges: DataFrame, tables: Tables) -> DataFrame:
-    """node and root, the smallest node it is connected to, for every node of ``edges`` (a, b).
+    """node and root, the smallest node it is connected to, for every node of ``edges`` (a, b) but the roots.
 
     Alternates between linking larger neighbours and smaller neighbours to
-    the smallest one, until nothing changes.  Every step is a join and an
-    aggregation over edges; no task or driver holds a component.
+    the smallest one, until every node has one link, to a root.  Every step
+    is a join and an aggregation over edges; no task or driver holds a
+    component.
     """
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min("b").alias("m"))
 
     edges = tables.keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionAll(edges.select("b", F.lit(0)))
+        if not ends.groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("n")).where("up = 1 AND n > 1").count():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         near = smallest(both).select("a", F.least("a", "m").alias("m"))
         large = both.join(near, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
@@ -208,13 +217,60 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The rows of ``pairs`` whose texts ``a`` and ``b`` reach SIMILARITY."""
     @F.arrow_udf("double")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([similarity(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.float64())
+        return pa.array(similarities(left, right))
 
     return (pairs.join(texts.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
             .where(compare("text_a", "text_b") >= SIMILARITY).select(*pairs.columns))
 
 
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """digest and bucket: the shingles by which each text is grouped.
+
+    All texts order their shingles alike, by how common their counter is.  A
+    text may miss a fifth of its shingles in a similar one, so one more than
+    that many, from the rarest on, always include a shared one.  Shared
+    counters cost time but no link.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(total, shingles(text.as_py())[0] % SLOTS, 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+
+    # At most SLOTS rows reach the driver, however many texts there are.
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(SLOTS, np.int64)
+    common[found["slot"]] = found["n"]
+
+    @F.arrow_udf("array<bigint>")
+    def rarest(text: pa.Array) -> pa.Array:
+        out = []
+        for value in text:
+            own, times = shingles(value.as_py())
+            order = np.lexsort((own, common[own % SLOTS]))
+            before = np.cumsum(times[order]) - times[order]
+            out.append(own[order][before <= times.sum() * (1 - SIMILARITY) + 1e-6].view(np.int64))
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return texts.select("digest", F.explode(rarest("text")).alias("bucket"))
+
+
+def several(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` in buckets that hold more than one class."""
+    open_ = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("bucket")
+    return members.join(open_, "bucket", "left_semi")
+
+
+def with_leader(members: DataFrame) -> DataFrame:
+    """One pair for each text: with the least text of one of its buckets."""
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("digest", "class")).alias("l"))
+    return (members.join(leaders, "bucket").where("class != l.class").groupBy(F.col("digest").alias("b"))
+            .agg(F.min(F.struct(F.col("l.digest").alias("a"), F.col("l.class").alias("c"), "class")).alias("p")).select("b", "p.*"))
+
+
 def digest_classes(marked: DataFrame, texts_of: DataFrame, tables: Tables) -> DataFrame:
     """digest and class for every text that shares a bucket with another one.
 
@@ -223,34 +279,35 @@ def digest_classes(marked: DataFrame, texts_of: DataFrame, tables: Tables) -> Da
     """
     # Texts with the same words are one member; only buckets with several members matter.
     distinct = marked.where("digest IS NOT NULL").groupBy("digest").agg(F.any_value("buckets").alias("buckets"))
-    members = distinct.select("digest", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    ranked = (members.join(shared, "bucket")
-              .withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("digest"))))
-    members = tables.keep(ranked.select("bucket", "digest", "rank", F.col("digest").alias("class")))
-    texts = tables.keep(texts_of.join(members.select("digest").distinct(), "digest", "left_semi")
-                        .groupBy("digest").agg(F.any_value("text").alias("text")))
-    low, high, first = 1, 2, True
-    while True:
-        rest = members.where(F.col("rank") >= low)
-        open_ = (rest.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"))
-                 .where("x != y").select("bucket"))
-        rest = tables.keep(rest.join(open_, "bucket", "left_semi"))
-        if rest.isEmpty():
-            return members.select("digest", "class").distinct()
-        leaders = rest.where(F.col("rank") < high).select("bucket", F.col("digest").alias("a"), F.col("rank").alias("r"),
-                                                          F.col("class").alias("c"))
-        pairs = (rest.join(leaders, "bucket").where((F.col("rank") > F.col("r")) & (F.col("class") != F.col("c")))
-                 .select("a", F.col("digest").alias("b"), "c", "class"))
-        # At first each text meets one leader only, which joins most copies at the least cost.
-        pairs = pairs.groupBy("b").agg(F.min(F.struct("a", "c", "class")).alias("p")).select("b", "p.*") if first else pairs.distinct()
+    members = distinct.select("digest", F.explode("buckets").alias("bucket"), F.col("digest").alias("class"))
+    members = tables.keep(several(members))
+    classes = tables.keep(members.select("digest", "class").distinct())
+    texts = tables.keep(texts_of.join(classes, "digest", "left_semi").groupBy("digest").agg(F.any_value("text").alias("text")))
+
+    def merge(pairs: DataFrame, *frames: DataFrame) -> list[DataFrame]:
+        """``frames`` with one class for all classes that similar pairs connect."""
         links = linked(tables.keep(pairs), texts)
-        roots = components(links.select(F.col("c").alias("a"), F.col("class").alias("b")), tables)
-        members = tables.keep(members.join(roots.withColumnRenamed("node", "class"), "class", "left")
-                              .select("bucket", "digest", "rank", F.coalesce("root", "class").alias("class")))
-        if not first:
-            low, high = high, high * MORE_LEADERS
-        first = False
+        roots = components(links.select(F.col("c").alias("a"), F.col("class").alias("b")), tables).withColumnRenamed("node", "class")
+        return [tables.keep(f.join(roots, "class", "left").withColumn("class", F.coalesce("root", "class")).select(*f.columns)) for f in frames]
+
+    members, classes = merge(with_leader(members), members, classes)
+    open_ = tables.keep(several(members).select("digest", "class").distinct())
+    if open_.isEmpty():
+        return classes
+    members = tables.keep(several(rare_shingles(texts.join(open_, "digest", "left_semi")).join(open_, "digest")))
+    members, classes = merge(with_leader(members), members, classes)
+    order = Window.partitionBy("bucket").orderBy("digest")
+    members = tables.keep(several(members).withColumn("rank", F.row_number().over(order)))
+    low, high = 1, MORE_LEADERS
+    while not members.isEmpty():
+        leaders = members.where(F.col("rank").between(low, high - 1)).select(
+            "bucket", F.col("digest").alias("a"), F.col("rank").alias("r"), F.col("class").alias("c"))
+        pairs = (members.join(leaders, "bucket").where((F.col("rank") > F.col("r")) & (F.col("class") != F.col("c")))
+                 .select("a", F.col("digest").alias("b"), "c", "class").distinct())
+        members, classes = merge(pairs, members, classes)
+        low, high = high, high * MORE_LEADERS
+        members = tables.keep(several(members.where(F.col("rank") >= low)))
+    return classes
 
 
 def classify(docs: DataFrame, text: str, key: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedyard.llm import near_dedup
@@ -27,9 +28,11 @@ def edited(pick, words, edits):
     return " ".join(words)
 
 
-def test_similarity_counts_repeats():
-    for a, b in (("a b c d e f", "a b c d e f g"), ("x " * 40, "x " * 30), ("a b", "a b"), ("a b", "a c"), ("é b c d e", "É b c d e")):
-        assert near_dedup.similarity(a, b) == pytest.approx(plain_similarity(a, b))
+def test_similarities_count_repeats():
+    pairs = [("a b c d e f", "a b c d e f g"), ("x " * 40, "x " * 30), ("a b", "a b"), ("a b", "a c"), ("é b c d e", "É b c d e"),
+             ("a b", "x " * 30), ("a b c d e f g", "a b c d e f"), ("x " * 40, "x " * 40)]
+    left, right = (pa.array([p[k] for p in pairs]) for k in (0, 1))
+    assert near_dedup.similarities(left, right) == pytest.approx([plain_similarity(a, b) for a, b in pairs])
 
 
 def test_signatures_estimate_weighted_similarity():
