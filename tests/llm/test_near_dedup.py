@@ -52,6 +52,10 @@ def test_classes_against_all_pairs(spark):
         base = made_up_text(pick, size)
         texts += [edited(pick, base, pick.randrange(edits + 1)) for _ in range(copies)]
     texts += [" ".join(made_up_text(pick, pick.randrange(1, 80))) for _ in range(40)]
+    # Texts with a common passage but different ends, two of them with a near copy.
+    passage = made_up_text(pick, 90)
+    sharing = [passage + made_up_text(pick, 30) for _ in range(25)]
+    texts += [" ".join(t) for t in sharing] + [edited(pick, t, 1) for t in sharing[:2]]
     texts += [None, "", " \n", "Same Words here", "same  words HERE", "a", "a", "long " * 30000]
     rows = [(1000 - i, t, "x") for i, t in enumerate(texts)] + [(None, "lost and found", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
