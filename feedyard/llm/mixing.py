@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +21,9 @@ from feedyard.llm.frames import table
 from feedyard.session import scratch_dir
 
 LEARNED_FROM = 20_000   # most labelled documents that the classifier is fitted on
-MARKERS = 64            # words that the classifier knows
 LEAST_SEEN = 8          # labelled documents that a known word occurs in
 LEAST_SURPRISE = 5.0    # standard deviations from chance that make a word a marker
+MOST_MARKED = 4         # marker words of a domain that are told apart in a text; more say the same
 STEPS = 32              # parts into which a probability is divided
 ROUNDS = 60             # most steps of the fit
 CLOSE = 1e-4            # difference from the targets, as a share of all tokens, that ends the fit
@@ -70,29 +69,48 @@ def evidence(seen: dict[str, int], size: dict[str, int], domains: list[str]) ->
     return [math.log((seen.get(d, 0) + 0.5) / (n * size[d] / total + 0.5)) for d in domains]
 
 
-def marked(text: Column, markers: Iterable[str]) -> Column:
-    """The markers that occur in a text."""
-    return F.array_intersect(F.array(*map(F.lit, markers)).cast("array<string>"), vocabulary(text))
+def marker_counts(texts: DataFrame, markers: DataFrame, domains: int) -> DataFrame:
+    """``texts`` (draw, text and others) with ``marked`` in place of the text: how many marker words of each domain it has.
+
+    ``markers`` is as small as the labelled documents it was learned from, so
+    it is broadcast, and only the words found in it are shuffled.
+    """
+    words = texts.select("draw", F.explode(vocabulary(F.col("text"))).alias("word"))
+    # A set, as repeated rows share their ``draw``.
+    found = words.join(F.broadcast(markers), "word").groupBy("draw").agg(F.collect_set(F.struct("word", "domain")).alias("found"))
+
+    def count(i: int) -> Column:
+        return F.least(F.size(F.filter("found", lambda w: w["domain"] == i)), F.lit(MOST_MARKED))
+
+    counts = found.select("draw", F.array(*map(count, range(domains))).alias("marked"))
+    none = F.array(*[F.lit(0)] * domains).cast("array<int>")
+    return texts.drop("text").join(counts, "draw", "left").withColumn("marked", F.coalesce("marked", none))
 
 
 class DomainModel:
-    """Naive Bayes over a text's form and the marker words it has.
+    """Naive Bayes over a text's form and the number of marker words it has of each domain.
 
     Single missing words say nothing, as short texts lack most of them; a
     text without any marker is judged by that and its form.
     """
 
-    def __init__(self, domains: list[str], prior: dict[str, int], forms: dict, words: dict[str, dict[str, int]],
-                 vocabularies: dict[str, int], unmarked: dict[str, int]):
-        self.domains = domains
+    def __init__(self, domains: list[str], prior: dict[str, int], forms: dict, markers: DataFrame | None, marked: dict[tuple, dict[str, int]]):
+        self.domains, self.markers = domains, markers
         self.prior = [math.log(prior[d] / sum(prior.values())) for d in domains]
         self.forms = {name: {x: evidence(n, prior, domains) for x, n in seen.items()} for name, seen in forms.items()}
-        self.words = {w: evidence(n, vocabularies, domains) for w, n in words.items()}
-        self.unmarked = evidence(unmarked, prior, domains)
-
-    def features(self, text: Column) -> list[Column]:
-        """What ``posterior`` needs of a text: its form and its marker words."""
-        return [*(c.alias(name) for name, c in form(text).items()), marked(text, self.words).alias("marked")]
+        self.unmarked = evidence(marked.get((0,) * len(domains), {}), prior, domains)
+        self.marked = []
+        for i in range(len(domains)):
+            seen: dict = defaultdict(lambda: defaultdict(int))
+            for counts, labels in marked.items():
+                for d, n in labels.items():
+                    seen[counts[i]][d] += n if any(counts) else 0
+            self.marked.append({x: evidence(n, prior, domains) for x, n in seen.items()})
+
+    def features(self, texts: DataFrame) -> DataFrame:
+        """``texts`` (draw, text and others) with what ``posterior`` needs in place of the text."""
+        formed = texts.select("*", *(c.alias(name) for name, c in form(F.col("text")).items()))
+        return marker_counts(formed, self.markers, len(self.domains)) if self.domains else formed.drop("text")
 
     def posterior(self) -> Column:
         """Probabilities of the domains in whole parts of 1 / STEPS, as array<int> that adds up to STEPS.
@@ -106,14 +124,13 @@ class DomainModel:
             return F.array(*map(F.lit, logs))
 
         none = numbers([0.0] * len(self.domains))
-        terms = [numbers(self.prior)]
-        for name, seen in self.forms.items():
-            cases = reduce(lambda c, kv: c.when(F.col(name) == kv[0], numbers(kv[1])), seen.items(), F)
-            terms.append(cases.otherwise(none))
-        if self.words:
-            terms.append(F.when(F.size("marked") == 0, numbers(self.unmarked)).otherwise(none))
-            weight = F.create_map(*(c for w, logs in self.words.items() for c in (F.lit(w), numbers(logs))))
-            terms.append(F.aggregate("marked", none, lambda s, w: F.zip_with(s, weight[w], lambda a, b: a + b)))
+        def known(value: Column, seen: dict[int, list[float]]) -> Column:
+            return reduce(lambda c, kv: c.when(value == kv[0], numbers(kv[1])), seen.items(), F).otherwise(none) if seen else none
+
+        terms = [numbers(self.prior), *(known(F.col(name), seen) for name, seen in self.forms.items())]
+        without = F.array_max("marked") == 0
+        terms.append(F.when(without, numbers(self.unmarked)).otherwise(none))
+        terms += [F.when(without, none).otherwise(known(F.get("marked", F.lit(i)), seen)) for i, seen in enumerate(self.marked)]
         return parts(reduce(lambda x, y: F.zip_with(x, y, lambda a, b: a + b), terms))
 
 
@@ -132,7 +149,9 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     """Fit the classifier on at most LEARNED_FROM labelled documents, picked by a hash of their id.
 
     ``labels`` has ``key`` and ``domain``.  The picked labels are broadcast,
-    so the texts are not shuffled; only counts reach the driver.
+    so the texts are not shuffled; only counts reach the driver.  Every word
+    that is surprisingly frequent in a domain is a marker, and all of them
+    stay in a table, so that no domain or language crowds out another.
     """
     picked = (labels.where(F.col("domain").isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("i"), "domain")
               .orderBy(F.xxhash64("i"), "i", "domain").limit(LEARNED_FROM))
@@ -150,17 +169,24 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     counts = (own.select("domain", F.explode(vocabulary(F.col("text"))).alias("word")).where("word != ''")
               .groupBy("word").agg(F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains))))
     if not domains:
-        return DomainModel([], {}, {}, {}, {}, {})
+        return DomainModel([], {}, {}, None, {})
+    folder = scratch_dir(docs.sparkSession, "mixing")
+    counts.write.parquet(f"{folder}/words")
+    counts = docs.sparkSession.read.schema(counts.schema).parquet(f"{folder}/words")
     # A domain's words are as many as the vocabularies of its documents hold together, so long documents do not mislead.
     sums = counts.agg(*(F.sum(f"n{i}") for i in range(len(domains)))).first()
     vocabularies = {d: n or 0 for d, n in zip(domains, sums)}
     total = max(1, sum(vocabularies.values()))
     chance = [F.greatest(F.col("n") * n / total, F.lit(1e-9)) for n in vocabularies.values()]
-    surprise = F.greatest(F.lit(0.0), F.lit(0.0), *((F.col(f"n{i}") - c) / F.sqrt(c) for i, c in enumerate(chance)))
-    best = (counts.where((F.col("n") >= LEAST_SEEN) & (surprise >= LEAST_SURPRISE)).orderBy(surprise.desc(), "word").limit(MARKERS).collect())
-    words = {r["word"]: {d: r[f"n{i}"] for i, d in enumerate(domains)} for r in best}
-    unmarked = {r["domain"]: r["count"] for r in own.where(F.size(marked(F.col("text"), words)) == 0).groupBy("domain").count().collect()}
-    return DomainModel(domains, prior, forms, words, vocabularies, unmarked)
+    surprise = F.array(*((F.col(f"n{i}") - c) / F.sqrt(c) for i, c in enumerate(chance)))
+    markers = (counts.where((F.col("n") >= LEAST_SEEN) & (F.array_max(surprise) >= LEAST_SURPRISE))
+               .select("word", (F.array_position(surprise, F.array_max(surprise)) - 1).cast("int").alias("domain")))
+    markers.write.parquet(f"{folder}/markers")
+    markers = docs.sparkSession.read.schema(markers.schema).parquet(f"{folder}/markers")
+    marked: dict = defaultdict(dict)
+    for r in marker_counts(own.select(F.xxhash64("i", "text").alias("draw"), "text", "domain"), markers, len(domains)).groupBy("marked", "domain").count().collect():
+        marked[tuple(r["marked"])][r["domain"]] = r["count"]
+    return DomainModel(domains, prior, forms, markers, marked)
 
 
 def rate(posterior: Column, path: list[list[float]], limit: float) -> Column:
@@ -223,9 +249,9 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     """
     model = learn(docs, labels, text, key)
     body = F.coalesce(F.col(text), F.lit(""))
-    # Written once: the texts are read once, and each property of a text is computed once.
-    seen = docs.select(F.col(key).alias("doc_id"), F.xxhash64(F.col(key), body).alias("draw"), tokens(body).alias("tokens"),
-                       *model.features(body))
+    # Written once, so that each property of a text is computed once.
+    seen = model.features(docs.select(F.col(key).alias("doc_id"), F.xxhash64(F.col(key), body).alias("draw"), tokens(body).alias("tokens"),
+                                      body.alias("text")))
     folder = scratch_dir(docs.sparkSession, "mixing")
     seen.write.parquet(f"{folder}/seen")
     scored = (docs.sparkSession.read.schema(seen.schema).parquet(f"{folder}/seen")

@@ -69,6 +69,20 @@ def test_short_texts_without_markers_stay(spark, corpus):
     assert len(got) == 3 and all(max(r.posterior, key=r.posterior.get) == "sound" for r in got)
 
 
+def test_many_markers_of_one_language_leave_room_for_another(spark):
+    pick, made = random.Random(4), []
+    # Words made up for the test: seventy hostile ones in a common language, four in a rare one.
+    plain = [f"{a}lba" for a in "abcdefghijklmnopqrstuvwxy"]
+    common, rare = [f"{a}{b}grumf" for a in "abcdefg" for b in "abcdefghij"], ["zark", "zorp", "zilt", "zemu"]
+    for i in range(1200):
+        words = plain + (pick.sample(common, 28) if i % 8 == 0 else rare if i % 40 == 1 else [])
+        made.append((i, " ".join(words), "hostile" if i % 8 == 0 or i % 40 == 1 else "sound"))
+    docs = spark.createDataFrame([m[:2] for m in made], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, d) for i, _, d in made if i % 3], "doc_id long, domain string")
+    got = {r.doc_id: r.posterior["hostile"] for r in mixing.mixing_rates(docs, labels, mixing.TARGETS).collect()}
+    assert all((got[i] > 0.5) == (d == "hostile") for i, _, d in made)
+
+
 def test_odd_rows(spark, corpus):
     _, labels, _ = corpus
     docs = spark.createDataFrame([(1, None), (None, "grumf zark"), (2, ""), (3, "alba " * 50000), (3, "alba"), (3, "alba")], "doc_id long, text string")
