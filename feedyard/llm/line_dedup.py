@@ -1,11 +1,12 @@
 """Lines that repeat an earlier line of the corpus, exactly or but for one word.
 
-Two lines are alike if one word was replaced, added or left out.  Every line
-emits, as hashed keys, all variants that lack one word; lines that meet in a
-variant are at most one edit apart.  Within a variant only the earliest line
+Two lines are alike if one word was replaced, added or left out; in lines of
+up to eight words, where a word is too much, one character.  Every line
+emits, as hashed keys, all variants that lack one word or character; lines
+that meet in a variant are at most one edit apart.  Within a variant only the earliest line
 counts, so a template with a million fillings costs one comparison a line.
 
-Lines one edit apart also share their first or their last words.  Only lines
+Lines one edit apart also share their first or their last words or characters.  Only lines
 that share such an end with another line emit variants.  Bounded filters keep
 texts that need no comparison out of the shuffles; what they let through by
 chance is sorted out by the exact joins behind them.
@@ -20,11 +21,12 @@ from feedyard.llm.exact_dedup import filter_words, marked_by_filter, place
 from feedyard.llm.frames import table
 from feedyard.session import scratch_dir
 
-# Words of a shared end, and the lengths of the lines that are compared by it.
-# Neighbouring lengths always have an end in common; shorter lines are only
-# compared exactly, as one word is too much of them.
+SHORT = 8  # most words of a line that is compared by characters
+# Words or characters of a shared end, and the lengths of the lines that are compared by it.
+# Neighbouring lengths always have an end in common; one or two characters
+# share nothing for sure once one of them differs.
 SAME, LESS, WHOLE = range(3)
-ENDS = ((4, 9, 17), (8, 17, 33), (16, 33, 1 << 30))
+ENDS = ((1, 3, 5), (2, 5, 9), (4, 9, 17), (8, 17, 33), (16, 33, 1 << 30))
 
 
 def line_table(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -37,6 +39,15 @@ def line_table(docs: DataFrame, text: str, key: str) -> DataFrame:
             .withColumn("hash", F.when(~blank, F.xxhash64("words"))).drop("line"))
 
 
+def units(words: Column) -> Column:
+    """What a line is compared by: its words, or the characters of a short line.
+
+    Characters have a blank in front, so that none equals a word.
+    """
+    characters = F.transform(F.split(F.array_join(words, " "), ""), lambda c: F.concat(F.lit(" "), c))
+    return F.when(F.size(words) > SHORT, words).otherwise(characters)
+
+
 def line_ends(words: Column) -> Column:
     """Hashes of the ends by which a line is compared."""
     size = F.size(words)
@@ -107,14 +118,15 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
 
     Lines are ordered by doc_id (NULL first) and place.  A line goes if an
     earlier one has the same words or, from nine words on, all but one of
-    them.  Blank lines stay, and a NULL text is like an empty one.  Repeats
+    them; shorter lines of three characters and more may differ in one character.  Blank lines stay, and a NULL text is like an empty one.  Repeats
     of a row count as one document and share its result.
     """
     spark = docs.sparkSession
     folder = scratch_dir(spark, "line-dedup")
     lines = line_table(docs, text, key)
     first = F.min(F.struct("doc", "number")).alias("first")
-    narrow = lines.where("hash IS NOT NULL").select("hash", "doc", "number", line_ends(F.col("words")).alias("ends"))
+    compared = lines.where("hash IS NOT NULL").withColumn("units", units(F.col("words")))
+    narrow = compared.select("hash", "doc", "number", line_ends(F.col("units")).alias("ends"))
     distinct = narrow.groupBy("hash").agg(first, F.any_value("ends").alias("ends"), F.count("*").alias("n"))
     distinct.write.parquet(f"{folder}/lines")
     distinct = spark.read.schema(distinct.schema).parquet(f"{folder}/lines")
@@ -122,14 +134,14 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
     shared = ends.groupBy("end").agg(F.min("hash").alias("x"), F.max("hash").alias("y")).where("x != y").select("end")
     open_ = ends.join(shared, "end").select("hash", "first").distinct()
     filled = filter_words(shared.select(place(F.col("end")).alias("place")))
-    worded = lines.where("hash IS NOT NULL").select("hash", F.concat_ws(" ", "words").alias("line"), F.explode(line_ends(F.col("words"))).alias("end"))
+    worded = compared.select("hash", F.concat_ws(" ", "words").alias("line"), F.explode(line_ends(F.col("units"))).alias("end"))
     worded = marked_by_filter(worded, F.col("end"), filled, "open").where("open").groupBy("hash").agg(F.any_value("line").alias("line"))
     # Numbers given within sorted ranges follow the order of the corpus.
     candidates = (open_.join(worded, "hash").repartitionByRange("first").sortWithinPartitions("first")
                   .select("hash", "line", F.monotonically_increasing_id().alias("order")))
     candidates.write.parquet(f"{folder}/candidates")
     candidates = spark.read.schema(candidates.schema).parquet(f"{folder}/candidates")
-    near = (near_repeats(candidates.select("order", F.split("line", " ").alias("words")), folder).join(candidates, "order")
+    near = (near_repeats(candidates.select("order", units(F.split("line", " ")).alias("words")), folder).join(candidates, "order")
             .select("hash", F.lit(True).alias("near")))
     # Lines that occur once and resemble no earlier line need no decision.
     decided = distinct.join(near, "hash", "left").where("n > 1 OR near").select("hash", "first", F.coalesce("near", F.lit(False)).alias("near"))

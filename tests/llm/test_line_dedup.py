@@ -8,10 +8,16 @@ from feedyard.llm import line_dedup
 
 
 def alike(a, b):
-    """Equal words, or one word edit between lines of nine words and more."""
+    """Equal words, or one edit: of a word between lines of nine words and more, of a character between shorter ones."""
     if a == b:
         return True
-    if min(len(a), len(b)) < 9 or abs(len(a) - len(b)) > 1:
+    if max(len(a), len(b)) < 9:
+        a, b = " ".join(a), " ".join(b)
+        if min(len(a), len(b)) < 3:
+            return False
+    elif min(len(a), len(b)) < 9:
+        return False
+    if abs(len(a) - len(b)) > 1:
         return False
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
@@ -66,5 +72,12 @@ def test_repeated_rows_and_templates(spark):
     assert {r.doc_id for r in got if r.n_removed == 0} == {0}
 
 
+def test_short_lines_but_for_one_character(spark):
+    texts = ["Page 1 of 9", "Page 2 of 9", "Menu", "Menus", "The anhely eran.", "The, anhely eran.", "Page 23 of 9", "abcdefghi", "a b c d e f g h i"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = line_dedup.without_repeated_lines(docs).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {1, 3, 5, 6}
+
+
 def test_empty_table(spark):
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
