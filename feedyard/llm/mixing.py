@@ -21,7 +21,8 @@ from feedyard.llm.frames import table
 from feedyard.session import scratch_dir
 
 LEARNED_FROM = 20_000   # most labelled documents that the classifier is fitted on
-LEAST_SEEN = 8          # labelled documents that a known word occurs in
+LEAST_SEEN = 8          # times that a marker is seen: once a labelled document for each form of the word
+START = 4               # letters by which the forms of a word are counted together
 LEAST_SURPRISE = 5.0    # standard deviations from chance that make a word a marker
 MOST_MARKED = 4         # marker words of a domain that are told apart in a text; more say the same
 STEPS = 32              # parts into which a probability is divided
@@ -72,12 +73,14 @@ def evidence(seen: dict[str, int], size: dict[str, int], domains: list[str]) ->
 def marker_counts(texts: DataFrame, markers: DataFrame, domains: int) -> DataFrame:
     """``texts`` (draw, text and others) with ``marked`` in place of the text: how many marker words of each domain it has.
 
-    ``markers`` is as small as the labelled documents it was learned from, so
+    ``markers`` has for each beginning of a word its ``own`` domain, if all
+    forms mark one, and the domains of single ``words``, which go first.  It is as small as the labelled documents it was learned from, so
     it is broadcast, and only the words found in it are shuffled.
     """
-    words = texts.select("draw", F.explode(vocabulary(F.col("text"))).alias("word"))
+    words = texts.select("draw", F.explode(vocabulary(F.col("text"))).alias("word")).withColumn("start", F.left("word", F.lit(START)))
+    marks = words.join(F.broadcast(markers), "start").select("draw", "word", F.coalesce(F.try_element_at("words", F.col("word")), "own").alias("domain"))
     # A set, as repeated rows share their ``draw``.
-    found = words.join(F.broadcast(markers), "word").groupBy("draw").agg(F.collect_set(F.struct("word", "domain")).alias("found"))
+    found = marks.where("domain IS NOT NULL").groupBy("draw").agg(F.collect_set(F.struct("word", "domain")).alias("found"))
 
     def count(i: int) -> Column:
         return F.least(F.size(F.filter("found", lambda w: w["domain"] == i)), F.lit(MOST_MARKED))
@@ -174,13 +177,23 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     counts.write.parquet(f"{folder}/words")
     counts = docs.sparkSession.read.schema(counts.schema).parquet(f"{folder}/words")
     # A domain's words are as many as the vocabularies of its documents hold together, so long documents do not mislead.
-    sums = counts.agg(*(F.sum(f"n{i}") for i in range(len(domains)))).first()
+    sums = counts.agg(*(F.sum(f"n{i}").alias(f"n{i}") for i in range(len(domains)))).first()
     vocabularies = {d: n or 0 for d, n in zip(domains, sums)}
     total = max(1, sum(vocabularies.values()))
     chance = [F.greatest(F.col("n") * n / total, F.lit(1e-9)) for n in vocabularies.values()]
+
+    def surprising(seen: DataFrame, name: str) -> DataFrame:
+        """The words or beginnings that are markers, with the number of their domain."""
+        return (seen.where((F.col("n") >= LEAST_SEEN) & (F.array_max(surprise) >= LEAST_SURPRISE))
+                .select(name, (F.array_position(surprise, F.array_max(surprise)) - 1).cast("int").alias("domain"), "n", *sums.asDict()))
+
     surprise = F.array(*((F.col(f"n{i}") - c) / F.sqrt(c) for i, c in enumerate(chance)))
-    markers = (counts.where((F.col("n") >= LEAST_SEEN) & (F.array_max(surprise) >= LEAST_SURPRISE))
-               .select("word", (F.array_position(surprise, F.array_max(surprise)) - 1).cast("int").alias("domain")))
+    start = F.left("word", F.lit(START)).alias("start")
+    single = surprising(counts, "word").groupBy(start).agg(F.map_from_entries(F.collect_list(F.struct("word", "domain"))).alias("words"))
+    # The forms of a word add up; a beginning that other domains use as much marks nothing.
+    starts = surprising(counts.groupBy(start).agg(*(F.sum(c).alias(c) for c in ("n", *sums.asDict()))), "start")
+    starts = starts.where(2 * F.get(F.array(*sums.asDict()), F.col("domain")) >= F.col("n")).select("start", F.col("domain").alias("own"))
+    markers = single.join(starts, "start", "full")
     markers.write.parquet(f"{folder}/markers")
     markers = docs.sparkSession.read.schema(markers.schema).parquet(f"{folder}/markers")
     marked: dict = defaultdict(dict)

@@ -83,6 +83,19 @@ def test_many_markers_of_one_language_leave_room_for_another(spark):
     assert all((got[i] > 0.5) == (d == "hostile") for i, _, d in made)
 
 
+def test_forms_of_a_hostile_word_add_up(spark):
+    pick, made = random.Random(5), []
+    for i in range(400):
+        # A hostile word made up for the test, with another ending each time.
+        ending = "".join(pick.choices("aeioubdglmnr", k=6))
+        words = [f"{a}lba" for a in "abcdefghijklmnopqrstuvwxy"] + ([f"zark{ending}", f"zark{ending[::-1]}"] if i % 10 == 0 else [])
+        made.append((i, " ".join(words), "hostile" if i % 10 == 0 else "sound"))
+    docs = spark.createDataFrame([m[:2] for m in made], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, d) for i, _, d in made if i % 3], "doc_id long, domain string")
+    got = {r.doc_id: r.posterior["hostile"] for r in mixing.mixing_rates(docs, labels, mixing.TARGETS).collect()}
+    assert all((got[i] > 0.5) == (d == "hostile") for i, _, d in made)
+
+
 def test_odd_rows(spark, corpus):
     _, labels, _ = corpus
     docs = spark.createDataFrame([(1, None), (None, "grumf zark"), (2, ""), (3, "alba " * 50000), (3, "alba"), (3, "alba")], "doc_id long, text string")
