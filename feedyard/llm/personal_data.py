@@ -36,17 +36,20 @@ NEEDS = {"email": "@", "phone": "+"}
 KINDS = (*PATTERNS, "secret")
 
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-TOKEN = r"(?<!\S)[^\s0-9=]*+[0-9=]\S*+"  # a word with a digit or an equals sign
+TOKEN = r"(?<!\S)(?!=(?!\S))[^\s0-9=]*+[0-9=]\S*+"  # a word with a digit or an equals sign, but not a lone one
 SECRET_FIELDS = "password|passwd|pwd|secret|token|apikey|api_key|access_key|credential"
 CUES = "password|passwd|secret|token|key|login|credentials|contraseña|passwort|kennwort|motdepasse"
+# What stands before a value that is given to a secret field.
+ASSIGNED = rf"(?:^|[^\p{{L}}])(?:{SECRET_FIELDS}|contraseña|passwort|kennwort|motdepasse)[\"']?\s*[:=]\s+$"
 LABELERS = ("shape", "field", "cue", "mix")
 FORMS = ("length", "digits", "upper", "lower", "equals")
 BLOCK = 256  # matches placed together
+CONTEXT = 40  # characters before a match that labelers see
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
 def spans(text: Column, pattern: str) -> Column:
-    """Matches of ``pattern``: start and end in code points, the match and up to 40 characters before it.
+    """Matches of ``pattern``: start and end in code points, the match and up to CONTEXT characters before it.
 
     Places are running sums of the lengths of matches and of the gaps
     between them, first within blocks of matches and then over blocks, so
@@ -55,18 +58,28 @@ def spans(text: Column, pattern: str) -> Column:
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     pairs = F.arrays_zip(gaps.alias("gap"), found.alias("found"))
     last = F.greatest(F.lit(0), F.floor((F.size(found) - 1) / BLOCK).cast("int"))
-    blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(
-        pairs, b * BLOCK + 1, F.least(F.lit(BLOCK), F.size(found) - b * BLOCK)))
+
+    def ending(value: Column) -> Column:
+        return F.right(value, F.lit(CONTEXT))
+
+    def tail(b: Column) -> Column:
+        """The text before a block; as no match is empty, so many matches hold enough of it."""
+        near = F.slice(pairs, b * BLOCK + 1 - CONTEXT, F.lit(CONTEXT))
+        return F.when(b > 0, F.array_join(F.transform(near, lambda p: F.concat(ending(p["gap"]), ending(p["found"]))), "")).otherwise("")
+
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.struct(tail(b).alias("tail"), F.slice(
+        pairs, b * BLOCK + 1, F.least(F.lit(BLOCK), F.size(found) - b * BLOCK)).alias("pairs")))
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["found"])
+        before = ending(F.concat(done["tail"], ending(pair["gap"])))
         span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("value"),
-                        F.right(pair["gap"], F.lit(40)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
+                        before.alias("before"))
+        return F.struct(end.alias("at"), ending(F.concat(before, pair["found"])).alias("tail"), F.concat(done["out"], F.array(span)).alias("out"))
 
     def place(block: Column) -> Column:
-        return F.aggregate(block, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out")), add)
+        return F.aggregate(block["pairs"], F.struct(F.lit(0).alias("at"), block["tail"].alias("tail"), F.array().cast(SPAN).alias("out")), add)
 
     def shift(done: Column, block: Column) -> Column:
         moved = F.transform(block["out"], lambda s: F.struct(
@@ -121,7 +134,7 @@ def votes(value: Column, before: Column) -> dict[str, Column]:
     return {
         "shape": F.when(value.rlike(r"(?:AKIA|ASIA)[0-9A-Z]{16}$|gh[pousr]_[0-9A-Za-z]{36}|^eyJ[\w-]+\.[\w-]+\.|[0-9a-f]{32}"), 1)
                   .when(value.rlike(r"^[^A-Za-z]*$|^[A-Za-z]*[0-9]{1,4}$"), 0).otherwise(-1),
-        "field": F.when(F.lower(value).rlike(rf"(?:{SECRET_FIELDS})[\"']?[=:]."), 1)
+        "field": F.when(F.lower(value).rlike(rf"(?:{SECRET_FIELDS})[\"']?[=:].") | F.lower(before).rlike(ASSIGNED), 1)
                   .when(~F.contains(value, F.lit("=")) & (size < 12), 0).otherwise(-1),
         "cue": F.when(F.lower(before).rlike(rf"(?:^|\W)(?:{CUES})\s*[:=]?\s+$"), 1).otherwise(-1),
         "mix": F.when((size >= 16) & (kinds_of_letters >= 2), 1).when((size < 8) | (kinds_of_letters < 2), 0).otherwise(-1),
@@ -192,7 +205,7 @@ def train(docs: DataFrame, text: str = "text") -> tuple[float, list[dict[int, fl
 
 
 def learned_spans(text: Column, base: Column, model: tuple[float, list[dict[int, float]]]) -> Column:
-    """Candidates that the classifier finds private, some labeler supports and no base span touches."""
+    """Candidates that no base span touches and that are given to a secret field, or that the classifier finds private and some labeler supports."""
     constant, terms = model
 
     def private(c: Column) -> Column:
@@ -201,7 +214,7 @@ def learned_spans(text: Column, base: Column, model: tuple[float, list[dict[int,
             if known:
                 score += F.coalesce(reduce(lambda w, kv: w.when(x == kv[0], F.lit(kv[1])), known.items(), F), F.lit(0.0))
         support = reduce(Column.__or__, (v == 1 for v in votes(value, c["before"]).values()))
-        return (score > 0) & support
+        return (score > 0) & support | F.lower(c["before"]).rlike(ASSIGNED)
 
     free = F.filter(F.filter(candidates(text), private), lambda c: ~F.exists(
         base, lambda b: (b["start"] < c["start"] + F.length(c["value"])) & (b["end"] > c["start"])))

@@ -74,6 +74,20 @@ def test_learned_spans(spark):
         assert got[i] == (f"secret:{at}:{at + len(secret)}" if secret else ""), text
 
 
+def secrets_found(spark, cases):
+    """For each text whether exactly its secret is found, among texts with ordinary numbers."""
+    texts = [text for text, _ in cases] + ["in 1999 the version 3. of page 12, x=1"] * 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.personal_data_report(personal_data.find_personal_data(docs)).collect()}
+    return [got[i] == f"secret:{t.rindex(s)}:{t.rindex(s) + len(s)}" for i, (t, s) in enumerate(cases)]
+
+
+def test_secrets_behind_a_lone_equals_sign(spark):
+    # Made up for the test; the last one stands behind more matches than are placed together.
+    cases = [("my password = hunter22x", "hunter22x"), ("x=1 token = \"ab12cd\" and", "ab12cd"), ("1 " * 256 + "passwd = hunter22x", "hunter22x")]
+    assert secrets_found(spark, cases) == [True] * len(cases)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(docs).collect() == []
