@@ -36,11 +36,14 @@ NEEDS = {"email": "@", "phone": "+"}
 KINDS = (*PATTERNS, "secret")
 
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-TOKEN = r"(?<!\S)(?!=(?!\S))[^\s0-9=]*+[0-9=]\S*+"  # a word with a digit or an equals sign, but not a lone one
 SECRET_FIELDS = "password|passwd|pwd|secret|token|apikey|api_key|access_key|credential"
 CUES = "password|passwd|secret|token|key|login|credentials|contraseña|passwort|kennwort|motdepasse"
 # What stands before a value that is given to a secret field.
 ASSIGNED = rf"(?:^|[^\p{{L}}])(?:{SECRET_FIELDS}|contraseña|passwort|kennwort|motdepasse)[\"']?\s*[:=]\s+$"
+# A word with a digit or an equals sign, but not a lone one; and any word that is given to a secret field.
+TOKEN = (r"(?<!\S)(?!=(?!\S))(?:[^\s0-9=]*+[0-9=]\S*+"
+         rf"|(?<=[:=]\s{{1,2}})(?<=(?i:{CUES})[\"']?\s{{0,2}}[:=]\s{{1,2}})\S++"
+         rf"|(?=[^\s:]++:\S)(?i:[^\s:]*(?:{SECRET_FIELDS})[\"']?:\S++))")
 LABELERS = ("shape", "field", "cue", "mix")
 FORMS = ("length", "digits", "upper", "lower", "equals")
 BLOCK = 256  # matches placed together
@@ -117,14 +120,14 @@ def base_spans(text: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Words that hold a digit or an equals sign, without punctuation around them."""
+    """Words that hold a digit or an equals sign or are given to a secret field, without punctuation around them."""
     def trim(s: Column) -> Column:
         value = F.regexp_replace(s["value"], r"^[(\"'\[]++", "")
         return F.struct((s["end"] - F.length(value)).alias("start"),
                         F.regexp_replace(value, r"[.,;:!?)\"'\]]++$", "").alias("value"), s["before"].alias("before"))
 
     trimmed = F.transform(spans(text, TOKEN), trim)
-    return F.when(text.rlike("[0-9=]"), trimmed).otherwise(F.array().cast("array<struct<start:int,value:string,before:string>>"))
+    return F.when(text.rlike("[0-9=:]"), trimmed).otherwise(F.array().cast("array<struct<start:int,value:string,before:string>>"))
 
 
 def votes(value: Column, before: Column) -> dict[str, Column]:

@@ -88,6 +88,12 @@ def test_secrets_behind_a_lone_equals_sign(spark):
     assert secrets_found(spark, cases) == [True] * len(cases)
 
 
+def test_passwords_of_letters_only(spark):
+    # Made up for the test.
+    cases = [("password: CorrectHorse", "CorrectHorse"), ("Passwort = geheimnis.", "geheimnis"), ("the passwd : 'Battery' is", "Battery")]
+    assert secrets_found(spark, cases) == [True] * len(cases)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(docs).collect() == []
