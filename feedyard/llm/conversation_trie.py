@@ -26,6 +26,7 @@ from feedyard.session import scratch_dir
 
 SHARD = 4096     # conversations of a shard, bits of its bitsets
 TURNS = 200_000  # turns of a shard, unless one conversation has more
+SALTS = 32       # copies of a shared node where its children look it up
 DIGEST = 16      # bytes naming a turn or a node
 ROOT = bytes(DIGEST)
 
@@ -212,9 +213,13 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
             .groupBy("node").agg(F.sum("saved_tokens").alias("saved_tokens"), F.sum("n_leaves").alias("n_leaves")))
     ends = (parts.where("ends is not null").select("node", "conv_id", "ends").repartition("node")
             .sortWithinPartitions("node", "conv_id").mapInArrow(digest_ends, "node binary, ends_sha256 string"))
-    # A conversation's first own node hangs on another one's; below it the parent is its own.
+    # A conversation's first own node hangs on another one's; below it the parent is its own.  A common
+    # beginning has very many such children, so shared nodes are copied SALTS times and each child asks one copy.
+    above = tree.where("n_convs > 1").select(F.col("node").alias("parent"), F.col("conv_id").alias("above"),
+                                             F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     top = (tree.join(owned.select("conv_id", F.col("depth").alias("own_depth")), "conv_id").where("depth = own_depth and parent is not null")
-           .select("node", "parent").join(tree.select(F.col("node").alias("parent"), F.col("conv_id").alias("above")), "parent").drop("parent"))
+           .select("node", "parent", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int").alias("salt"))
+           .join(above, ["parent", "salt"]).select("node", "above"))
     return (tree.join(sums, "node").join(ends, "node", "left").join(top, "node", "left")
             .select("conv_id", "depth", F.when(F.col("parent").isNotNull(), F.coalesce("above", "conv_id")).alias("parent_conv_id"),
                     "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.lit(sha256().hexdigest())).alias("ends_sha256")))

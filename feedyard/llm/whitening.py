@@ -21,7 +21,7 @@ from feedyard.llm.frames import ready_workers, table
 from feedyard.session import scratch_dir
 
 BLOCK = 4096        # vectors stored in one row
-SPARE = 16          # directions beside the wanted ones; they speed up the filter
+SPARE = 32          # directions beside the wanted ones; they speed up the filter
 DEGREE = 10         # products in one filter
 ROUNDS = 60         # filters before giving up
 EXACT = 5e-15       # residual, as a part of the largest eigenvalue, that rounding leaves
