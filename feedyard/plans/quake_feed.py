@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.functions import csv
+from feedyard.operators.guard import guard_reason
 from feedyard.operators.layout import year_bucket
 from feedyard.specs import (QUAKE_FEED_COLUMNS, QUAKE_INSTANTS, QUAKE_NUMERIC, TEXT_LIMIT,
                             WAREHOUSE_CUTOFF, quake_name)
@@ -51,7 +52,7 @@ def decode_fetches(responses: DataFrame) -> DataFrame:
     (fields that cannot be stored), ``bad_numbers`` (numeric text that is
     not a number), ``null_ids``, ``repeated_ids`` and ``outcome``.
     """
-    ok = F.col("http_status") == 200
+    ok = guard_reason(F.col("http_status"), F.col("body")).isNull()
     df = responses.withColumn(
         "_recs", F.when(ok, csv.records(F.col("body"))).otherwise(F.array().cast("array<string>")))
     df = df.withColumn("header", F.when(ok, csv.fields(F.try_element_at("_recs", F.lit(1)))))

@@ -72,15 +72,12 @@ def satellite_of(current: DataFrame, spec) -> DataFrame:
     return current.select(F.col("id").alias("event_id"), *spec.names[1:])
 
 
-def warehouse_tables(decoded: DataFrame, store: TableStore | None = None,
-                     batch: DataFrame | None = None) -> dict[str, DataFrame]:
-    """New contents of the fact and satellites after upserting all runs.
+def warehouse_tables(batch: DataFrame, store: TableStore | None = None) -> dict[str, DataFrame]:
+    """New contents of the fact and satellites after upserting the collapsed runs in ``batch``.
 
-    Without a store the targets start empty.  ``batch`` holds the collapsed
-    runs where the caller has them already.
+    Without a store the targets start empty.
     """
-    batch = collapse(warehouse_rows(decoded)) if batch is None else batch
-    spark = decoded.sparkSession
+    spark = batch.sparkSession
     out = {}
 
     def target(name, spec):
@@ -151,17 +148,22 @@ def run_quakes(responses: DataFrame, root: str, batch: str | None = None, histor
     if history:
         append_history(staged, root, load)
 
+    version = publish_warehouse(store, warehouse_rows(staged), load)
+    return {"load": load, "version": version}
+
+
+def publish_warehouse(store: TableStore, rows: DataFrame, load: str) -> int:
+    """Upsert the rows of warehouse runs into the fact and satellites, check the keys and publish all together."""
     version = store.next_version()
-    collapsed = collapse(warehouse_rows(staged)).persist(StorageLevel.MEMORY_AND_DISK)
+    collapsed = collapse(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:  # kept for the four upserts only, so that a long stream does not fill the executors' disks
-        tables = warehouse_tables(staged, store, collapsed)
+        tables = warehouse_tables(collapsed, store)
         written = {name: store.write(version, name, df, LAYOUTS.get(name)) for name, df in tables.items()}
     finally:
         collapsed.unpersist()
     store.write(version, "fact_by_magnitude", written["fact"], LAYOUTS["fact_by_magnitude"])
-    checks.fail_on_violations(integrity_checks(spark, written))
-    store.commit(version, [*written, "fact_by_magnitude"], batch=load)
-    return {"load": load, "version": version}
+    checks.fail_on_violations(integrity_checks(store.spark, written))
+    return store.commit(version, [*written, "fact_by_magnitude"], batch=load)
 
 
 def append_history(decoded: DataFrame, root: str, load: str) -> None:
@@ -170,7 +172,12 @@ def append_history(decoded: DataFrame, root: str, load: str) -> None:
     The history is partitioned by year bucket and by load; a load that is
     written again replaces its own partitions, so it never adds copies.
     """
-    history = history_rows(decoded).withColumn("load", F.lit(load))
+    append_history_rows(history_rows(decoded), root, load)
+
+
+def append_history_rows(history: DataFrame, root: str, load: str) -> None:
+    """Append rows that already have the history's columns and ``time_bucket``."""
+    history = history.withColumn("load", F.lit(load))
     # Range partitioning gives each task one or two buckets and files ordered
     # by time; the load time splits the many copies of one event.
     order = ("time_bucket", "time", "updated_at")

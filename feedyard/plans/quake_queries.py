@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedyard.functions import csv
 from feedyard.operators import checks
 from feedyard.operators.layout import buckets_between, route_ranges, yearly_ranges
 from feedyard.operators.sequence import gap_sessions, neighbor
@@ -168,12 +168,15 @@ def quake_distinct_events_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse(spark: SparkSession, root: str, responses: DataFrame | None = None) -> dict[str, DataFrame]:
     """New fact and satellites (pure; nothing written), checked for key violations."""
-    return ql.warehouse_tables(decoded(spark, root, responses))
+    return ql.warehouse_tables(ql.collapse(ql.warehouse_rows(decoded(spark, root, responses))))
 
 
 def _checked(spark, tables, name, spec):
-    """The table ``name`` once the key checks of all four pass; the tables are kept for reuse."""
-    kept = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in tables.items()}
+    """The table ``name`` once the key checks of all four pass; each table is written once and read by both."""
+    out = scratch_dir(spark, "quake_tables")
+    for n, df in tables.items():
+        replace(df, f"{out}/{n}")
+    kept = {n: spark.read.parquet(f"{out}/{n}") for n in tables}
     checks.fail_on_violations(ql.integrity_checks(spark, kept))
     return kept[name].select(*spec.names)
 
@@ -331,7 +334,7 @@ def quake_stray_rows(spark: SparkSession, root: str) -> DataFrame:
     """Records dated outside the one-day window their run asked for."""
     d = decoded(spark, root).filter(F.col("http_status") == 200)
     rows = qf.records(d).select("fetch_id", "line_no", "id", "run_date",
-                                F.col("time").try_cast("timestamp").alias("time"))
+                                F.when(csv.instant_problem(F.col("time")).isNull(), F.col("time").try_cast("timestamp")).alias("time"))
     lo = F.date_add("run_date", -2).cast("timestamp")
     hi = F.date_add("run_date", -1).cast("timestamp")
     stray = rows.filter(F.col("time").isNotNull() & ((F.col("time") < lo) | (F.col("time") >= hi)))
@@ -505,10 +508,11 @@ def quake_epicenter_clusters(spark: SparkSession, root: str, zones: int = 12, se
     cur = current(spark, root).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     x, y, z = _unit(F.col("latitude").cast("double"), F.col("longitude").cast("double"))
     pts = cur.select("id", "mag", "latitude", "longitude", x.alias("x"), y.alias("y"), z.alias("z"))
-    feats = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)
     # k-means passes over its input once per iteration, so the input is
-    # computed once and kept, rather than decoded again on every pass.
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    # written once, rather than decoded again on every pass.
+    path = scratch_dir(spark, "quake_epicenters")
+    replace(pts, path)
+    feats = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(spark.read.parquet(path))
     model = KMeans(k=zones, seed=seed, maxIter=30, featuresCol="features", predictionCol="zone").fit(feats)
     assigned = model.transform(feats)
     sums = assigned.groupBy("zone").agg(

@@ -16,6 +16,7 @@ from feedyard.plans import quake_load as ql
 from feedyard.session import configure, scratch_dir
 from feedyard.sources import landed
 from feedyard.specs import PERSON
+from feedyard.streaming.alerts import raise_alerts, read_alerts
 from feedyard.streaming.loaders import drain, landed_stream, sliding_counts, table_glob, window_totals
 
 
@@ -57,3 +58,10 @@ def quake_sliding_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     stream = spark.readStream.schema(ql.HISTORY_SCHEMA).parquet(f"{out}/history")
     sliding_counts(stream, f"{out}/sliding", f"{out}/_checkpoint")
     return window_totals(spark, f"{out}/sliding")
+
+
+def quake_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per event, when a fetch first reports it with magnitude 4.5 or above."""
+    out = scratch_dir(spark, "quake_alerts")
+    raise_alerts(landed_stream(spark, table_glob(root, "quake_responses")), f"{out}/alerts", f"{out}/_checkpoint")
+    return read_alerts(spark, f"{out}/alerts")

@@ -9,6 +9,8 @@ import datetime as dt
 
 from feedyard.functions.names import sanitize_columns, sanitize_name
 from feedyard.plans import quake_feed as qf
+from feedyard.plans import quake_load
+from feedyard.plans.quake_queries import quake_stray_rows
 from feedyard.plans.jokes import decode_jokes
 from feedyard.plans.persons import decode_persons, stage_rows
 from feedyard.sources.landed import RESPONSES_DDL
@@ -164,3 +166,16 @@ def test_column_names(spark):
     assert sanitize_name("location.street.number") == "location_street_number"
     df = spark.createDataFrame([(1, 2)], "`a.b` int, `c-d` int")
     assert sanitize_columns(df).columns == ["a_b", "c_d"]
+
+
+def test_a_request_without_status_is_an_http_error(spark):
+    """A request that was refused or timed out has no status; it must reach the quarantine."""
+    d = qf.decode_fetches(fetches(spark, [""], status=None))
+    assert [r.outcome for r in d.collect()] == ["http_error"]
+    assert [r.reason for r in quake_load.quarantine(d).collect()] == ["http_error"]
+
+
+def test_stray_rows_need_a_whole_instant(spark, tmp_root):
+    """A bare year is no time, though a cast would take it for 1 January."""
+    fetches(spark, [f'{HEADER}\n{line(time="2024")}\n{line(time="2024-01-05T00:00:00Z")}']).write.parquet(f"{tmp_root}/quake_responses.parquet")
+    assert [r.days_early for r in quake_stray_rows(spark, tmp_root).collect()] == [54]
