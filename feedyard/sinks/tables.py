@@ -3,9 +3,9 @@
 Parquet has no transactions, and overwriting a folder that the same job
 reads fails and leaves it empty.  So every load writes the new contents of
 each table it changes into a fresh version folder, and only then appends
-one line to the folder's publish log naming the version of every table.
-Readers follow the latest line of the log, so they see either all tables
-of a load or none.  The log also records the id of the load that made the
+one line to the folder's publish log naming the tables it changed.
+Readers take the latest version of each table from the log, so they see
+either all tables of a load or none.  The log also records the id of the load that made the
 version, which lets a retried micro-batch see that it already ran, even if
 other loads were published since.
 
@@ -31,10 +31,14 @@ class TableStore:
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_publish_log"
 
-    def latest(self):
-        """The latest log entry as a Row (version, batch, tables), or None."""
+    def latest(self) -> dict | None:
+        """The latest version and the version of every table as of it, None before the first publish."""
         log = self.log()
-        return None if log is None else log.orderBy(F.col("version").desc()).limit(1).first()
+        if log is None:
+            return None
+        found = (log.select("version", F.explode_outer("tables").alias("name", "at")).groupBy("name")
+                 .agg(F.max("at").alias("at"), F.max("version").alias("version")).collect())
+        return {"version": max(r["version"] for r in found), "tables": {r["name"]: r["at"] for r in found if r["name"]}}
 
     def log(self) -> DataFrame | None:
         """All log entries, None before the first publish; any other failure to read them is raised."""
@@ -51,7 +55,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame | None:
         """Current contents of a table, None when it was never published."""
         entry = self.latest()
-        if entry is None or name not in (entry["tables"] or {}):
+        if entry is None or name not in (entry["tables"]):
             return None
         return self.spark.read.parquet(self.path(name, entry["tables"][name]))
 
@@ -67,7 +71,7 @@ class TableStore:
     def ensure(self, ddls: dict[str, str]) -> None:
         """Publish empty tables for names never published; existing data stays."""
         entry = self.latest()
-        have = set((entry["tables"] or {}) if entry is not None else {})
+        have = set(entry["tables"] if entry is not None else ())
         missing = {n: self.spark.createDataFrame([], ddl) for n, ddl in ddls.items() if n not in have}
         if missing:
             self.publish(missing)
@@ -84,10 +88,7 @@ class TableStore:
 
     def commit(self, version: int, names: list[str], batch: str | None = None) -> int:
         """Publish the written versions of ``names`` in one log line."""
-        entry = self.latest()
-        current = dict(entry["tables"]) if entry is not None else {}
-        current.update({n: version for n in names})
-        line = self.spark.createDataFrame([(version, batch, current)], LOG_SCHEMA)
+        line = self.spark.createDataFrame([(version, batch, {n: version for n in names})], LOG_SCHEMA)
         line.coalesce(1).write.mode("append").json(self._log)
         return version
 
