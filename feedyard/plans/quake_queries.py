@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions import csv
-from feedyard.operators import checks
+from feedyard.operators import checks, nearby
 from feedyard.operators.layout import buckets_between, route_ranges, yearly_ranges
 from feedyard.operators.sequence import gap_sessions, neighbor
 from feedyard.operators.shape import earliest_period
@@ -442,58 +442,34 @@ def quake_aftershock_sessions(spark: SparkSession, root: str) -> DataFrame:
         F.min_by("id", F.struct("time", "id")).alias("first_id")).drop("session_start")
 
 
-EARTH_KM = 6371.0
+def network_pairs(events: DataFrame, secs: int = 16, km: float = 100.0) -> DataFrame:
+    """Pairs of events from different networks within ``secs`` seconds and ``km`` kilometres.
 
-
-def _unit(lat, lon):
-    la, lo = F.radians(lat), F.radians(lon)
-    return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
-
-
-def quake_cross_network_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of current events from different networks within 16 s and 100 km.
-
-    Candidates meet on an equi-join of (time slot, cube of the unit-sphere
-    position).  Slots and cubes are twice the match distance wide, so a
-    partner can only sit in the same cell or in the neighbour on the side
-    of the cell the event is closer to: one side stays in its own cell,
-    the other is copied into 2 slots x 2 x 2 x 2 cubes.  Every pair within
-    bounds meets exactly once and far-apart events never meet; there is
-    no cross join.
+    Candidates meet on an equi-join of time slot and cube.  Both are twice the
+    match distance wide, so a partner can only sit in the same one or in the
+    neighbour on the nearer side: one event stays in its own cell, the other is
+    copied into 2 slots x 8 cubes.  Every pair within bounds meets exactly once
+    and far-apart events never meet; there is no cross join.
     """
-    secs, km = 16, 100.0
-    cur = current(spark, root).filter(F.col("time").isNotNull() & F.col("latitude").isNotNull()
-                                      & F.col("longitude").isNotNull() & F.col("net").isNotNull())
-    x, y, z = _unit(F.col("latitude").cast("double"), F.col("longitude").cast("double"))
-    size = 2 * km / EARTH_KM
-    slot_us = 2 * secs * 1_000_000
-    pos = {"slot": F.unix_micros("time") / F.lit(slot_us), "cx": x / size, "cy": y / size, "cz": z / size}
-    base = cur.select("id", "net", "time", F.col("latitude").cast("double").alias("lat"),
-                      F.col("longitude").cast("double").alias("lon"),
-                      *[F.floor(v).alias(k) for k, v in pos.items()],
-                      *[F.when(v - F.floor(v) < 0.5, F.lit(-1)).otherwise(F.lit(1)).alias(f"d{k}")
-                        for k, v in pos.items()])
-    # Each axis: the own cell, and the neighbour on the near side.
-    keys = list(pos)
-    steps = F.array(F.lit(0), F.lit(1))
-    right = base.select(*[F.col(c).alias(f"b_{c}") for c in ("id", "net", "time", "lat", "lon")],
-                        *keys, *[f"d{k}" for k in keys])
-    for k in keys:
-        right = (right.select("*", F.explode(steps).alias("_step"))
-                 .withColumn(k, F.col(k) + F.col(f"d{k}") * F.col("_step"))
-                 .drop(f"d{k}", "_step"))
-    pairs = base.drop(*[f"d{k}" for k in pos]).join(right, keys).filter(
-        (F.col("id") < F.col("b_id")) & (F.col("net") != F.col("b_net")))
+    cur = events.dropna(subset=["time", "latitude", "longitude", "net"]).select(
+        "id", "net", "time", F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"))
+    slot = F.unix_micros("time") / F.lit(2 * secs * 1_000_000)
+    side = F.when(slot - F.floor(slot) < 0.5, F.lit(-1)).otherwise(F.lit(1))
+    left = nearby.in_own_cube(cur, "lat", "lon", F.lit(km)).withColumn("slot", F.floor(slot))
+    right = (nearby.in_near_cubes(cur, "lat", "lon", F.lit(km)).select("*", F.explode(F.array(F.floor(slot), F.floor(slot) + side)).alias("slot"))
+             .select("slot", *nearby.AXES, *[F.col(c).alias(f"b_{c}") for c in cur.columns]))
+    pairs = left.join(right, ["slot", *nearby.AXES]).where((F.col("id") < F.col("b_id")) & (F.col("net") != F.col("b_net")))
     seconds = F.abs(F.unix_micros("time") - F.unix_micros("b_time")) / F.lit(1_000_000.0)
-    la1, la2 = F.radians("lat"), F.radians("b_lat")
-    dlat, dlon = la2 - la1, F.radians("b_lon") - F.radians("lon")
-    h = F.pow(F.sin(dlat / 2), 2) + F.cos(la1) * F.cos(la2) * F.pow(F.sin(dlon / 2), 2)
-    dist = F.lit(2 * EARTH_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
-    out = pairs.select(F.col("id").alias("id_a"), F.col("b_id").alias("id_b"),
-                       seconds.alias("seconds_apart"), dist.alias("km_apart"))
+    dist = nearby.distance_km(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon"))
+    out = pairs.select(F.col("id").alias("id_a"), F.col("b_id").alias("id_b"), seconds.alias("seconds_apart"), dist.alias("km_apart"))
     return out.filter((F.col("seconds_apart") <= secs) & (F.col("km_apart") <= km))
 
 
+def quake_cross_network_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of current events from different networks within 16 s and 100 km."""
+    return network_pairs(current(spark, root))
+
+
 def quake_epicenter_clusters(spark: SparkSession, root: str, zones: int = 12, seed: int = 7) -> DataFrame:
     """Seismic zones: k-means over current epicentres on the unit sphere.
 
@@ -506,7 +482,7 @@ def quake_epicenter_clusters(spark: SparkSession, root: str, zones: int = 12, se
     from pyspark.ml.feature import VectorAssembler
 
     cur = current(spark, root).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    x, y, z = _unit(F.col("latitude").cast("double"), F.col("longitude").cast("double"))
+    x, y, z = nearby.unit_vector(F.col("latitude").cast("double"), F.col("longitude").cast("double"))
     pts = cur.select("id", "mag", "latitude", "longitude", x.alias("x"), y.alias("y"), z.alias("z"))
     # k-means passes over its input once per iteration, so the input is
     # written once, rather than decoded again on every pass.
@@ -525,7 +501,7 @@ def quake_epicenter_clusters(spark: SparkSession, root: str, zones: int = 12, se
                           (F.col("sx") / norm).alias("ux"), (F.col("sy") / norm).alias("uy"),
                           (F.col("sz") / norm).alias("uz"))
     spread_km = assigned.join(centres.select("zone", "ux", "uy", "uz"), "zone").groupBy("zone").agg(
-        F.avg(F.lit(EARTH_KM) * F.acos(F.least(F.lit(1.0), F.col("x") * F.col("ux") + F.col("y") * F.col("uy")
+        F.avg(F.lit(nearby.EARTH_KM) * F.acos(F.least(F.lit(1.0), F.col("x") * F.col("ux") + F.col("y") * F.col("uy")
                                                + F.col("z") * F.col("uz")))).alias("mean_km"))
     return centres.join(spread_km, "zone").select(F.col("zone").cast("int"), "events", "center_lat",
                                                  "center_lon", "max_mag", "mean_km")
