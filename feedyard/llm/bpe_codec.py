@@ -136,31 +136,24 @@ def decoder(raw: bytes) -> Decoder:
     return Decoder(load(raw))
 
 
-def token_ids(text: Column, tokenizer: bytes) -> Column:
-    """Token ids of ``text`` as array<int>; NULL is encoded like the empty text, to no ids."""
-    @F.arrow_udf("array<int>")
+def codes(text: Column, tokenizer: bytes) -> Column:
+    """struct<ids, decoded>: token ids of ``text`` and the text they decode to; NULL counts as empty.
+
+    Both are made in one step, so that a core has one Python process with one vocabulary.
+    """
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = encoder(tokenizer)
+        to_ids, to_text = encoder(tokenizer), decoder(tokenizer)
         for batch in batches:
-            rows = [codec.encode(text.as_py()) for text in batch]
+            rows = [to_ids.encode(text.as_py()) for text in batch]
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int64).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
+            decoded = pa.array(["".join(to_text.decode(row.tolist())) for row in rows], pa.string())
+            ids = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     return encode(F.coalesce(text, F.lit("")))
 
 
-def token_text(ids: Column, tokenizer: bytes) -> Column:
-    """Text of token ids, special tokens included; NULL ids give the empty text."""
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = decoder(tokenizer)
-        for batch in batches:
-            yield pa.array(["".join(codec.decode(row.values.to_numpy().tolist() if row.is_valid else ()))
-                            for row in batch], pa.string())
-
-    return decode(ids)
-
-
 def encode_documents(docs: DataFrame, tokenizer: bytes, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: key, token ids and the text they decode to.
 
@@ -168,8 +161,7 @@ def encode_documents(docs: DataFrame, tokenizer: bytes, text: str = "text", key:
     so their names cannot clash.
     """
     ready_workers(docs.sparkSession)
-    return (docs.select(F.col(key), token_ids(F.col(text), tokenizer).alias("ids"))
-            .withColumn("decoded", token_text(F.col("ids"), tokenizer)))
+    return docs.select(F.col(key), codes(F.col(text), tokenizer).alias("codes")).select(key, "codes.*")
 
 
 def encoding_digests(encoded: DataFrame, key: str = "doc_id") -> DataFrame:

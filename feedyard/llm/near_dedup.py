@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from feedyard.llm.frames import ready_workers, table
-from feedyard.session import scratch_dir
+from feedyard.operators.components import Tables, components
 
 WORDS = 5             # words of a shingle
 SIMILARITY = 0.8      # least weighted Jaccard similarity of near duplicates
@@ -174,45 +174,6 @@ def signed(text: Column) -> Column:
     return sign(text)
 
 
-class Tables:
-    """Intermediate tables in the shared checkpoint folder, one folder per run."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark, self.folder, self.count = spark, scratch_dir(spark, "near-dedup"), 0
-
-    def keep(self, frame: DataFrame) -> DataFrame:
-        """Write a table and read it back, which also cuts its lineage."""
-        self.count += 1
-        path = f"{self.folder}/{self.count}"
-        frame.write.parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(path)
-
-
-def components(edges: DataFrame, tables: Tables) -> DataFrame:
-    """node and root, the smallest node it is connected to, for every node of ``edges`` (a, b) but the roots.
-
-    Alternates between linking larger neighbours and smaller neighbours to
-    the smallest one, until every node has one link, to a root.  Every step
-    is a join and an aggregation over edges; no task or driver holds a
-    component.
-    """
-    def smallest(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("a").agg(F.min("b").alias("m"))
-
-    edges = tables.keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    while True:
-        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionAll(edges.select("b", F.lit(0)))
-        if not ends.groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("n")).where("up = 1 AND n > 1").count():
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        near = smallest(both).select("a", F.least("a", "m").alias("m"))
-        large = both.join(near, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
-        near = smallest(large)
-        small = (large.join(near, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(near.select("a", F.col("m").alias("b"))).where("a != b").distinct())
-        edges = tables.keep(small)
-
-
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The rows of ``pairs`` whose texts ``a`` and ``b`` reach SIMILARITY."""
     @F.arrow_udf("double")
@@ -241,9 +202,9 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
 
     # At most SLOTS rows reach the driver, however many texts there are.
-    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(SLOTS, np.int64)
-    common[found["slot"]] = found["n"]
+    common[found["slot"].to_numpy()] = found["n"].to_numpy()
 
     @F.arrow_udf("array<bigint>")
     def rarest(text: pa.Array) -> pa.Array:
@@ -314,7 +275,7 @@ def classify(docs: DataFrame, text: str, key: str) -> DataFrame:
     """doc_id, digest, class_id, class_size and kept of every document."""
     spark = docs.sparkSession
     ready_workers(spark)
-    tables = Tables(spark)
+    tables = Tables(spark, "near-dedup")
     marked = tables.keep(docs.select(F.col(key).alias("doc_id"), signed(F.col(text)).alias("s")).select("doc_id", "s.*"))
     texts_of = docs.select(F.col(text).alias("text"), word_digest(F.col(text)).alias("digest"))
     classes = digest_classes(marked, texts_of, tables)
