@@ -189,9 +189,29 @@ def append_history_rows(history: DataFrame, root: str, load: str) -> None:
 HISTORY_SCHEMA = f"{QUAKE_HISTORY.ddl}, time_bucket string, load string"
 
 
+# Loads of this name stand for the loads that a merge of files replaced (see quake_history_files).
+MERGED = "merged-"
+
+
+def merge_log(spark: SparkSession, root: str) -> TableStore:
+    """Log of merges: the version of each merge by ``time_bucket/load`` that it replaced."""
+    return TableStore(spark, f"{root}/history_merges")
+
+
+def visible_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history with its partition columns, each row once however far a merge of files is."""
+    rows = spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history")
+    entry = merge_log(spark, root).latest()
+    replaced = entry["tables"] if entry else {}
+    # Filters on partition columns only: folders that are out are not read.
+    done = [f"{MERGED}{version}" for version in set(replaced.values())]
+    rows = rows.where(~F.col("load").startswith(MERGED) | F.col("load").isin(*done))
+    return rows.where(~F.concat_ws("/", "time_bucket", "load").isin(*replaced)) if replaced else rows
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The whole event history (copies included), without the load column."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history").drop("load")
+    return visible_history(spark, root).drop("load")
 
 
 def read_warehouse(spark: SparkSession, root: str) -> DataFrame:

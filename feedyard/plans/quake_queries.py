@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions import csv
 from feedyard.operators import checks, nearby
+from feedyard.operators.compare import differences
 from feedyard.operators.layout import buckets_between, route_ranges, yearly_ranges
 from feedyard.operators.sequence import gap_sessions, neighbor
 from feedyard.operators.shape import earliest_period
@@ -24,7 +25,7 @@ from feedyard.session import configure, scratch_dir
 from feedyard.sinks.tables import TableStore, replace
 from feedyard.sources import landed
 from feedyard.specs import (QUAKE_FACT, QUAKE_FEED_COLUMNS, QUAKE_HISTORY, QUAKE_LOCATIONS,
-                            QUAKE_OBSERVATIONS, QUAKE_SOURCES)
+                            QUAKE_OBSERVATIONS, QUAKE_SOURCES, WAREHOUSE_CUTOFF)
 
 META = ["fetch_id", "run_seq", "run_date", "load_ts"]
 
@@ -130,24 +131,27 @@ def quake_history_buckets(spark: SparkSession, root: str) -> DataFrame:
     return h.groupBy(route_ranges(F.col("time"), ranges).alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def read_range(spark: SparkSession, path: str, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
+def read_range(spark: SparkSession, root: str, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """History rows with lo <= time < hi, reading only the buckets that can hold them."""
-    h = spark.read.schema(ql.HISTORY_SCHEMA).parquet(path)
-    return h.filter(F.col("time_bucket").isin(*buckets_between(lo, hi))
-                    & (F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
+    return ql.visible_history(spark, root).filter(F.col("time_bucket").isin(*buckets_between(lo, hi))
+                                                   & (F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
 
 
 def quake_history_range_read(spark: SparkSession, root: str) -> DataFrame:
     """History rows of calendar year 2024, read from the 2024 partition only."""
     out = scratch_dir(spark, "quake_history")
     ql.append_history(decoded(spark, root), out, "initial")
-    rows = read_range(spark, f"{out}/history", dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1))
+    rows = read_range(spark, out, dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1))
     return rows.select(*QUAKE_HISTORY.names, "time_bucket")
 
 
 def quake_history_current(spark: SparkSession, root: str) -> DataFrame:
     """Latest record of every event id from the history, pre-2000 runs included."""
-    d = decoded(spark, root)
+    return latest_records(decoded(spark, root))
+
+
+def latest_records(d: DataFrame) -> DataFrame:
+    """The last record of every event id in decodable fetches, and how many fetches hold it."""
     rows = qf.conform(qf.records(d, ql.HISTORY_OUTCOMES)).filter(F.col("id").isNotNull())
     values = [c for c in QUAKE_HISTORY.names if c != "id"]
     latest = rows.groupBy("id").agg(
@@ -156,6 +160,23 @@ def quake_history_current(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("v.*", "id", "versions").select(*QUAKE_HISTORY.names, "versions")
 
 
+def quake_warehouse_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Events that the warehouse lacks or holds in an older state than the history, with the columns that differ.
+
+    The history takes every decodable fetch, the warehouse leaves out those with
+    missing or repeated ids; this shows what such fetches kept out.
+    """
+    d = decoded(spark, root).where(F.col("run_date") >= F.lit(WAREHOUSE_CUTOFF).cast("date"))
+    out = scratch_dir(spark, "quake_states")
+    values = [c for c in QUAKE_HISTORY.names if c not in ("id", "updated_at")]
+    for name, state in (("history", latest_records(d)), ("warehouse", ql.current_events(d))):
+        replace(state.select("id", *values, "updated_at"), f"{out}/{name}")
+    history, warehouse = (spark.read.parquet(f"{out}/{name}") for name in ("history", "warehouse"))
+    found = differences(history, warehouse, "id", values, "updated_at")
+    return found.select("id", F.when(F.col("left_only"), F.lit("missing")).otherwise(F.lit("outdated")).alias("problem"), "differing",
+                        F.col("left_updated_at").alias("history_loaded_at"), F.col("right_updated_at").alias("warehouse_loaded_at"))
+
+
 def quake_distinct_events_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct event ids and exact rows per network and year of the history."""
     h = history(spark, root)

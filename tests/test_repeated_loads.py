@@ -59,7 +59,7 @@ def test_a_retry_after_another_load_changes_nothing(spark, tmp_root):
 def test_history_of_one_year_keeps_text_buckets(spark, tmp_root):
     quake_load.run_quakes(spark.createDataFrame([quake(0, "a")], RESPONSES_DDL), tmp_root)
     assert dict(quake_load.read_history(spark, tmp_root).dtypes)["time_bucket"] == "string"
-    assert read_range(spark, f"{tmp_root}/history", dt.datetime(1999, 1, 1), dt.datetime(2025, 1, 1)).count() == 1
+    assert read_range(spark, tmp_root, dt.datetime(1999, 1, 1), dt.datetime(2025, 1, 1)).count() == 1
 
 
 @pytest.mark.parametrize("text, problem", [("2024", "unparseable"), ("12:30", "unparseable"), ("2024-02-28", "unparseable"),
