@@ -123,6 +123,16 @@ def records(decoded: DataFrame, outcomes: list[str] | None = None) -> DataFrame:
     return df.select(*FETCH_COLUMNS, "outcome", F.inline("rows"))
 
 
+def streamed_records(decoded: DataFrame, outcomes: list[str]) -> DataFrame:
+    """:func:`records` for a stream, which cannot be staged.
+
+    The decoded fetch passes through an ``explode``.  The optimizer does not look
+    behind that, so filters and fields that follow do not each parse the body again.
+    """
+    once = decoded.select(*FETCH_COLUMNS, F.explode(F.array(F.struct("outcome", "rows"))).alias("_d"))
+    return once.select(*FETCH_COLUMNS, F.inline(F.when(F.col("_d.outcome").isin(*outcomes), F.col("_d.rows"))))
+
+
 def numeric_fields(df: DataFrame) -> DataFrame:
     """The 12 numeric feed fields as doubles; other fields stay text."""
     return df.select(*[csv.to_double(F.col(c)).alias(c) if c in QUAKE_NUMERIC else F.col(c)

@@ -27,7 +27,7 @@ ALERTS = "id string, run_seq bigint, alerted_at timestamp, time timestamp, mag f
 
 def strong_reports(responses: DataFrame, limit: float) -> DataFrame:
     """Records of decodable fetches with an id and at least the magnitude ``limit``, as ROW."""
-    rows = qf.conform(qf.records(qf.decode_fetches(responses), HISTORY_OUTCOMES))
+    rows = qf.conform(qf.streamed_records(qf.decode_fetches(responses), HISTORY_OUTCOMES))
     report = F.struct(F.unix_micros("updated_at").alias("alerted_at"), F.unix_micros("time").alias("time"), "mag", "place")
     return (rows.where(F.col("id").isNotNull() & (F.col("mag") >= F.lit(limit).cast("float")))
             .select("id", "run_seq", F.col("line_no").cast("int").alias("line_no"), F.to_json(report).alias("report")))

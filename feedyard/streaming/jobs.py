@@ -63,5 +63,7 @@ def quake_sliding_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 def quake_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """One alert per event, when a fetch first reports it with magnitude 4.5 or above."""
     out = scratch_dir(spark, "quake_alerts")
-    raise_alerts(landed_stream(spark, table_glob(root, "quake_responses")), f"{out}/alerts", f"{out}/_checkpoint")
+    # The landed table is one file, which would be decoded in one task.
+    responses = landed_stream(spark, table_glob(root, "quake_responses")).repartition(spark.sparkContext.defaultParallelism)
+    raise_alerts(responses, f"{out}/alerts", f"{out}/_checkpoint")
     return read_alerts(spark, f"{out}/alerts")
