@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions import jsonpaths as js
+from feedyard.operators.figures import counted, load_figures
 from feedyard.operators.guard import guard_reason
 from feedyard.operators.keys import latest_per_key, upsert
 from feedyard.session import configure, scratch_dir
@@ -89,7 +90,7 @@ def run_jokes(responses: DataFrame, root: str, initial: DataFrame | None = None,
     load = batch or uuid.uuid4().hex[:12]
     decoded = decode_jokes(spread(responses))
     stage_path = f"{root}/stage/load={load}"
-    replace(decoded, stage_path)
+    seen = counted(decoded, lambda df: replace(df, stage_path), fetches=F.lit(1), loaded=F.col("outcome") == "loaded")
     staged = spark.read.parquet(stage_path)
     rejects = staged.filter(F.col("outcome") != "loaded").select(
         "fetch_id", "run_seq", "http_status", F.col("outcome").alias("reason"), F.lit(load).alias("load"))
@@ -98,8 +99,9 @@ def run_jokes(responses: DataFrame, root: str, initial: DataFrame | None = None,
     if current is None:
         current = initial if initial is not None else spark.createDataFrame([], JOKES.ddl)
     table = upsert_jokes(current, stage_rows(staged))
-    version = store.publish({"jokes": table}, batch=load)
-    return {"load": load, "version": version}
+    before, version = current.count(), store.publish({"jokes": table}, batch=load)
+    figures = {"jokes": load_figures(seen["fetches"], seen["loaded"], seen["loaded"], before, store.rows["jokes"])}
+    return {"load": load, "version": version, "figures": figures}
 
 
 def read_jokes(spark: SparkSession, root: str) -> DataFrame:

@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.operators import checks
+from feedyard.operators.figures import counted, load_figures
 from feedyard.operators.keys import latest_per_key, upsert
 from feedyard.plans import quake_feed as qf
 from feedyard.session import configure
 from feedyard.sources.landed import spread
-from feedyard.sinks.tables import TableStore, append_partitioned, clustered
+from feedyard.sinks.tables import TableStore, append_partitioned, clustered, replace
 from feedyard.specs import (QUAKE_FACT, QUAKE_HISTORY, QUAKE_LOCATIONS, QUAKE_OBSERVATIONS,
                             QUAKE_SOURCES)
 
@@ -132,7 +133,8 @@ def run_quakes(responses: DataFrame, root: str, batch: str | None = None, histor
     repeated load replaces its own partitions), then upsert the fact and
     satellites, check their keys and publish them together.  A ``batch``
     ever published is skipped, which makes stream retries harmless.
-    ``history=False`` loads only the warehouse.  Returns a summary dict.
+    ``history=False`` loads only the warehouse.  Returns the load's id and
+    version, and its figures per table.
     """
     spark = configure(responses.sparkSession)
     store = TableStore(spark, f"{root}/warehouse")
@@ -142,14 +144,22 @@ def run_quakes(responses: DataFrame, root: str, batch: str | None = None, histor
 
     decoded = qf.decode_fetches(spread(responses))
     stage_path = f"{root}/stage/load={load}"
-    staged = qf.staged(decoded, stage_path)
+    in_history, in_warehouse, lines = F.col("outcome").isin(*HISTORY_OUTCOMES), F.col("outcome") == "warehouse", F.col("data_lines")
+    seen = counted(decoded, lambda df: replace(df, stage_path), fetches=F.lit(1), history=in_history, warehouse=in_warehouse,
+                   history_rows=F.when(in_history, lines), warehouse_rows=F.when(in_warehouse, lines))
+    staged = spark.read.parquet(stage_path)
 
     append_partitioned(quarantine(staged).withColumn("load", F.lit(load)), f"{root}/quarantine", ["load"])
     if history:
         append_history(staged, root, load)
 
+    before = {name: store.read_or_empty(name, spec.ddl).count() for name, spec in {"fact": QUAKE_FACT, **SATELLITES}.items()}
     version = publish_warehouse(store, warehouse_rows(staged), load)
-    return {"load": load, "version": version}
+    figures = {name: load_figures(seen["fetches"], seen["warehouse"], seen["warehouse_rows"], rows, store.rows[name]) for name, rows in before.items()}
+    if history:
+        total = read_history(spark, root).count()
+        figures["history"] = load_figures(seen["fetches"], seen["history"], seen["history_rows"], total - seen["history_rows"], total)
+    return {"load": load, "version": version, "figures": figures}
 
 
 def publish_warehouse(store: TableStore, rows: DataFrame, load: str) -> int:

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from feedyard.operators.figures import counted
+
 LOG_SCHEMA = "version long, batch string, tables map<string, long>"
 
 
@@ -30,6 +32,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_publish_log"
+        self.rows: dict[str, int] = {}  # of the tables written through this store
 
     def latest(self) -> dict | None:
         """The latest version and the version of every table as of it, None before the first publish."""
@@ -83,7 +86,7 @@ class TableStore:
     def write(self, version: int, name: str, df: DataFrame, layout=None) -> DataFrame:
         """Write an unpublished version of one table and return it read back."""
         out = layout(df) if layout is not None else df
-        out.write.mode("overwrite").parquet(self.path(name, version))
+        self.rows[name] = counted(out, lambda df: replace(df, self.path(name, version)), rows=F.lit(1))["rows"]
         return self.spark.read.parquet(self.path(name, version))
 
     def commit(self, version: int, names: list[str], batch: str | None = None) -> int:
