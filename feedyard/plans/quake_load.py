@@ -28,7 +28,7 @@ from feedyard.operators.keys import latest_per_key, upsert
 from feedyard.plans import quake_feed as qf
 from feedyard.session import configure
 from feedyard.sources.landed import spread
-from feedyard.sinks.tables import TableStore, append_partitioned, clustered, replace
+from feedyard.sinks.tables import TableStore, along_curve, append_partitioned, clustered, replace
 from feedyard.specs import (QUAKE_FACT, QUAKE_HISTORY, QUAKE_LOCATIONS, QUAKE_OBSERVATIONS,
                             QUAKE_SOURCES)
 
@@ -105,11 +105,11 @@ def integrity_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataF
 
 
 # Layouts of the published tables: the fact by time, a copy of it by
-# magnitude type and magnitude, locations by coordinates.
+# magnitude type and magnitude, locations by both coordinates alike.
 LAYOUTS = {
     "fact": clustered("time"),
     "fact_by_magnitude": clustered("mag_type", "mag"),
-    "locations": clustered("latitude", "longitude"),
+    "locations": along_curve(latitude=(-90.0, 90.0), longitude=(-180.0, 180.0)),
 }
 
 

@@ -125,6 +125,26 @@ def clustered(*cols: str, partitions: int | None = None):
     return arrange
 
 
+def along_curve(**bounds: tuple[float, float]):
+    """A layout for filters on several columns at once, each with its lowest and highest value.
+
+    Rows are ordered along a curve that winds through all columns alike (their bits
+    interleaved), so a file covers a small box of values rather than a thin strip.
+    """
+    bits = 62 // len(bounds)
+
+    def arrange(df: DataFrame) -> DataFrame:
+        code = F.lit(0).cast("bigint")
+        for i, (name, (low, high)) in enumerate(bounds.items()):
+            part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col(name).cast("double") - low) / (high - low)))
+            step = F.floor(part * float(2 ** bits - 1))
+            for bit in range(bits):
+                code = code.bitwiseOR(F.shiftleft(F.shiftright(step, bit).bitwiseAND(F.lit(1)), bit * len(bounds) + i))
+        coded = df.withColumn("_code", F.when(~F.greatest(*[F.col(c).isNull() for c in bounds]), code))
+        return coded.repartitionByRange("_code").sortWithinPartitions("_code").drop("_code")
+    return arrange
+
+
 def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Append rows under ``path``, replacing only the partitions they fill.
 
