@@ -10,7 +10,6 @@ token ids to text block by block and carries unfinished characters over.
 from __future__ import annotations
 
 import codecs
-import functools
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.frames import ready_workers, table, tokenizer_file
-from feedyard.llm.vocabulary import ChunkCache, Vocabulary, load
+from feedyard.llm.vocabulary import ChunkCache, Vocabulary
 
 DECODED_AT_ONCE = 1 << 14  # token ids per step of the decoder
 
@@ -126,30 +125,24 @@ class Decoder:
         yield state.decode(b"", final=True)
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(raw: bytes) -> Encoder:
-    return Encoder(load(raw))
-
-
-@functools.lru_cache(maxsize=2)
-def decoder(raw: bytes) -> Decoder:
-    return Decoder(load(raw))
-
-
 def codes(text: Column, tokenizer: bytes) -> Column:
     """struct<ids, decoded>: token ids of ``text`` and the text they decode to; NULL counts as empty.
 
     Both are made in one step, so that a core has one Python process with one vocabulary.
+    Spark keeps that process for other work, so a task takes its vocabulary and remembered
+    words with it when it ends.
     """
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        to_ids, to_text = encoder(tokenizer), decoder(tokenizer)
+        vocabulary = Vocabulary(tokenizer)
+        to_ids, to_text = Encoder(vocabulary), Decoder(vocabulary)
         for batch in batches:
             rows = [to_ids.encode(text.as_py()) for text in batch]
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int64).astype(np.int32)
             decoded = pa.array(["".join(to_text.decode(row.tolist())) for row in rows], pa.string())
             ids = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
             yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+        del to_ids.known  # it refers back to the encoder, which would keep both until the next collection
 
     return encode(F.coalesce(text, F.lit("")))
 
