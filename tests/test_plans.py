@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -15,8 +16,11 @@ def _plan(df) -> str:
 
 
 def test_range_read_prunes_partitions(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # else long filter lists are cut
     plan = _plan(qq.quake_history_range_read(spark, os.path.join(data_dir, "sf0.001")))
-    assert "PartitionFilters: [isnotnull(time_bucket" in plan and "(time_bucket" in plan and "= 2024)" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)[1]
+    assert "isnotnull(time_bucket" in filters and re.search(r"\(time_bucket#\d+ = 2024\)", filters), filters
 
 
 def test_time_lookup_pushes_filters(spark, data_dir):
