@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
+BATCH_ROWS = 2000  # texts that Spark hands to a Python worker at once
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,15 +17,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ready_workers(spark: SparkSession) -> None:
-    """Let Python workers import this library from where the driver did.
+    """Let Python workers import this library from where the driver did, and bound what they hold at once.
 
-    On a cluster without a shared file system, submit the package with
+    Batches of whole texts are kept several times over, in the JVM and in Python.  On a cluster without a shared file system, submit the package with
     ``--py-files``; the added path is then simply not found.
     """
     environment = spark.sparkContext.environment
     paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
     if LIBRARY_ROOT not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, LIBRARY_ROOT])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
