@@ -27,10 +27,15 @@ ROUNDS = 12           # of expectation maximisation
 PENALTY = 3.0         # log-likelihood that each further language must gain, per log(windows)
 UNKNOWN = "und"
 BLOCK = 1 << 21       # bytes worked on at once
-LETTER = re.compile(r"[^\W\d_]")
+MAYBE_LETTER = re.compile(r"[^\W\d_]")  # also finds numerals such as the ones for halves and squares
 BLANKS = bytes(b if chr(b).isalpha() or b >= 128 else 32 for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character of the text is a letter."""
+    return any(found[0].isalpha() for found in MAYBE_LETTER.finditer(text))
+
+
 def buckets(text: str) -> np.ndarray:
     """Bucket of every n-gram of the lower-cased text; anything but letters is a blank."""
     data = np.frombuffer(b" " + b" ".join(text.lower().encode().translate(BLANKS).split()) + b" ", np.uint8).astype(np.uint32)
@@ -123,7 +128,7 @@ class Mixture:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float, list[str]]]:
         """Main language, its share and all selected languages of each text."""
         out: list = [(UNKNOWN, 0.0, [])] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if self.languages else []
+        known = [i for i, t in enumerate(texts) if t and has_letter(t)] if self.languages else []
         while known:
             size, n = 0, 0
             while n < len(known) and size < BLOCK:
@@ -165,7 +170,8 @@ def identify(docs: DataFrame, model: Mixture, text: str = "text", key: str = "do
 
     ``score`` is the share of the main language and ``languages`` lists all
     selected ones.  A text that is NULL or has no letter, or any text when
-    nothing was learned, is ``und`` with score 0.
+    nothing was learned, is ``und`` with score 0.  Equal shares go to the first
+    language by name.  Repeated rows are answered each; other columns are left out.
     """
     return (docs.select(F.col(key).alias("doc_id"), language(F.col(text), model).alias("found"))
             .select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score", "found.languages"))
