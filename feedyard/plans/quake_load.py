@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feedyard.operators import checks
 from feedyard.operators.figures import counted, load_figures
-from feedyard.operators.keys import latest_per_key, upsert
+from feedyard.operators.keys import SEQ, latest_per_key, upsert
 from feedyard.plans import quake_feed as qf
 from feedyard.session import configure
 from feedyard.sources.landed import spread
@@ -224,6 +224,12 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     return visible_history(spark, root).drop("load")
 
 
+def read_warehouse_runs(store: TableStore) -> DataFrame:
+    """id, ``written_by`` (run_seq of the run that wrote it last) and ``known`` (true) of every event in the fact."""
+    fact = store.read_or_empty("fact", f"{QUAKE_FACT.ddl}, {SEQ} bigint")
+    return fact.select("id", F.col(SEQ).alias("written_by"), F.lit(True).alias("known"))
+
+
 def read_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Fact joined with its three satellites, one row per event."""
     store = TableStore(spark, f"{root}/warehouse")
