@@ -55,3 +55,7 @@ def test_nothing_learned(spark):
     model = language_id.learn(none)
     assert language_id.identify(none, model).collect() == []
     assert model.predict(["some text"]) == [("und", 0.0, [])]
+
+
+def test_numerals_are_no_letters():
+    assert [language_id.has_letter(t) for t in ("5 ² ½", "Ⅷ", "12 _ !", "a", "½ é")] == [False, False, False, True, True]
