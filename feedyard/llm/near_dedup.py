@@ -13,7 +13,9 @@ classes are mostly texts that share a passage but little else.  Their texts
 are grouped anew by their rarest shingles: two texts that reach the
 similarity share one of the rarest fifth, and a common passage is not in it.
 Further leaders are compared until every group holds one class or all its
-pairs were compared, so no link is lost to a cap.
+pairs were compared, so no link is lost to a cap.  A short sketch of each text
+tells how much two texts differ at least; pairs that differ too much by it are
+left out before any text is fetched, and each text meets its nearest leader first.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ BANDS, ROWS = 25, 5   # a pair at 0.8 shares no band once in 20,000 times
 MORE_LEADERS = 32     # growth of the number of leaders from one pass to the next
 SLOTS = 1 << 20       # counters that tell common shingles from rare ones
 BLOCK = 1 << 17       # shingles signed at once
+SKETCH = 8            # 64-bit words of a sketch
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 U30, U27, U31, U11, U24 = (np.uint64(n) for n in (30, 27, 31, 11, 24))
@@ -185,8 +188,24 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(compare("text_a", "text_b") >= SIMILARITY).select(*pairs.columns))
 
 
+def sketched(own: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Whether each of 64 * SKETCH groups of shingles occurs an odd number of times in a text, as bits of SKETCH words."""
+    group = (own[times % 2 == 1] >> np.uint64(32)) % np.uint64(64 * SKETCH)
+    return np.packbits(np.bincount(group.astype(np.int64), minlength=64 * SKETCH) % 2 == 1).view(np.int64)
+
+
+def least_difference(one: str, other: str) -> Column:
+    """Number of groups in which two sketches differ; the texts differ by as many shingles at least."""
+    return sum((F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(SKETCH)), F.lit(0))
+
+
+def may_link(one: str, size: str, other: str, other_size: str) -> Column:
+    """Whether two texts can reach SIMILARITY by their sketches and numbers of shingles; never false for those that do."""
+    return least_difference(one, other) * (1 + SIMILARITY) <= (F.col(size) + F.col(other_size)) * (1 - SIMILARITY) + 1e-6
+
+
 def rare_shingles(texts: DataFrame) -> DataFrame:
-    """digest and bucket: the shingles by which each text is grouped.
+    """digest, size, sketch and bucket: the shingles by which each text is grouped.
 
     All texts order their shingles alike, by how common their counter is.  A
     text may miss a fifth of its shingles in a similar one, so one more than
@@ -206,17 +225,21 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     common = np.zeros(SLOTS, np.int64)
     common[found["slot"].to_numpy()] = found["n"].to_numpy()
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<size: bigint, sketch: array<bigint>, rare: array<bigint>>")
     def rarest(text: pa.Array) -> pa.Array:
-        out = []
+        sizes, sketches, out = [], [], []
         for value in text:
             own, times = shingles(value.as_py())
             order = np.lexsort((own, common[own % SLOTS]))
             before = np.cumsum(times[order]) - times[order]
             out.append(own[order][before <= times.sum() * (1 - SIMILARITY) + 1e-6].view(np.int64))
-        return pa.array(out, pa.list_(pa.int64()))
+            sizes.append(times.sum())
+            sketches.append(sketched(own, times))
+        columns = [pa.array(sizes, pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in (sketches, out))]
+        return pa.StructArray.from_arrays(columns, ["size", "sketch", "rare"])
 
-    return texts.select("digest", F.explode(rarest("text")).alias("bucket"))
+    return (texts.select("digest", rarest("text").alias("r"))
+            .select("digest", "r.size", "r.sketch", F.explode("r.rare").alias("bucket")))
 
 
 def several(members: DataFrame) -> DataFrame:
@@ -232,6 +255,15 @@ def with_leader(members: DataFrame) -> DataFrame:
             .agg(F.min(F.struct(F.col("l.digest").alias("a"), F.col("l.class").alias("c"), "class")).alias("p")).select("b", "p.*"))
 
 
+def with_nearest_leader(members: DataFrame) -> DataFrame:
+    """One pair for each text that may link to the least text of one of its buckets: the pair of the closest sketches."""
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("digest", "class", "size", "sketch")).alias("l"))
+    leaders = leaders.select("bucket", F.col("l.digest").alias("a"), F.col("l.class").alias("c"), F.col("l.size").alias("n"), F.col("l.sketch").alias("s"))
+    near = members.join(leaders, (members["bucket"] == leaders["bucket"]) & (F.col("class") != F.col("c")) & may_link("sketch", "size", "s", "n"))
+    return (near.groupBy(F.col("digest").alias("b")).agg(F.min(F.struct(least_difference("sketch", "s").alias("apart"), "a", "c", "class")).alias("p"))
+            .select("b", "p.a", "p.c", "p.class"))
+
+
 def digest_classes(marked: DataFrame, texts_of: DataFrame, tables: Tables) -> DataFrame:
     """digest and class for every text that shares a bucket with another one.
 
@@ -256,14 +288,16 @@ def digest_classes(marked: DataFrame, texts_of: DataFrame, tables: Tables) -> Da
     if open_.isEmpty():
         return classes
     members = tables.keep(several(rare_shingles(texts.join(open_, "digest", "left_semi")).join(open_, "digest")))
-    members, classes = merge(with_leader(members), members, classes)
+    members, classes = merge(with_nearest_leader(members), members, classes)
     order = Window.partitionBy("bucket").orderBy("digest")
     members = tables.keep(several(members).withColumn("rank", F.row_number().over(order)))
     low, high = 1, MORE_LEADERS
     while not members.isEmpty():
         leaders = members.where(F.col("rank").between(low, high - 1)).select(
-            "bucket", F.col("digest").alias("a"), F.col("rank").alias("r"), F.col("class").alias("c"))
-        pairs = (members.join(leaders, "bucket").where((F.col("rank") > F.col("r")) & (F.col("class") != F.col("c")))
+            "bucket", F.col("digest").alias("a"), F.col("rank").alias("r"), F.col("class").alias("c"), F.col("size").alias("n"),
+            F.col("sketch").alias("s"))
+        pairs = (members.join(leaders, "bucket")
+                 .where((F.col("rank") > F.col("r")) & (F.col("class") != F.col("c")) & may_link("sketch", "size", "s", "n"))
                  .select("a", F.col("digest").alias("b"), "c", "class").distinct())
         members, classes = merge(pairs, members, classes)
         low, high = high, high * MORE_LEADERS

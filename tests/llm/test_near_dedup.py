@@ -94,3 +94,29 @@ def test_components(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicate_classes(docs).collect() == []
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    pick, compared, linked = random.Random(5), [], near_dedup.linked
+    passage = made_up_text(pick, 90)
+    texts = [" ".join(passage + made_up_text(pick, 30)) for _ in range(120)]
+    texts.append(edited(pick, texts[7].split(), 1))
+    monkeypatch.setattr(near_dedup, "linked", lambda pairs, texts: compared.append(pairs.count()) or linked(pairs, texts))
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i for i in range(120)} | {120: 7}
+    assert sum(compared) < 4 * len(texts)
+
+
+def test_sketches_never_part_similar_texts(spark):
+    pick, rows = random.Random(6), []
+    for n in (3, 20, 150, 3000):
+        for edits in (0, 1, n // 60, n // 30):
+            one = made_up_text(pick, n) + ["z"] * (n // 4)
+            other = edited(pick, one, edits)
+            found = [near_dedup.shingles(t) for t in (" ".join(one), other)]
+            sides = [x for own, times in found for x in (near_dedup.sketched(own, times).tolist(), int(times.sum()))]
+            rows.append((plain_similarity(" ".join(one), other), *sides))
+    pairs = spark.createDataFrame(rows, "similarity double, s array<long>, n long, t array<long>, m long")
+    similar = pairs.where(f"similarity >= {near_dedup.SIMILARITY}")
+    assert similar.count() >= 8
+    assert similar.where(~near_dedup.may_link("s", "n", "t", "m")).count() == 0
