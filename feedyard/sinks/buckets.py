@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.operators.keys import SEQ, upsert
-from feedyard.sinks.tables import TableStore
+from feedyard.sinks.tables import TableStore, empty
 from feedyard.specs import TableSpec
 
 
@@ -48,7 +48,7 @@ def read_buckets(store: TableStore, spec: TableSpec, only: set[int] | None = Non
     buckets, versions = pieces(store, spec.name)
     paths = [f"{folder(store, spec.name, buckets, v)}/bucket={b}" for b, v in versions.items() if only is None or b in only]
     schema = f"{spec.ddl}, {SEQ} bigint"
-    return store.spark.read.schema(schema).parquet(*paths) if paths else store.spark.createDataFrame([], schema)
+    return store.spark.read.schema(schema).parquet(*paths) if paths else empty(store.spark, schema)
 
 
 def folder(store: TableStore, name: str, buckets: int, version: int) -> str:

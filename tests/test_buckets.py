@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from feedyard.operators.keys import latest_per_key, upsert
 from feedyard.plans import quake_feed as qf
 from feedyard.plans import quake_incremental as qi
 from feedyard.plans import quake_load as ql
@@ -64,3 +65,11 @@ def test_runs_loaded_apart_equal_one_load(spark, data_dir, tmp_root):
     for name, spec in qi.TABLES.items():
         expected = whole.withColumnRenamed("id", spec.key).select(*spec.names)
         assert sorted(map(repr, qi.read_table(store, name).collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_first_load_joins_nothing(spark, tmp_root):
+    rows = spark.range(5).selectExpr("cast(id as string) id", "id v", "id run_seq", "current_timestamp() load_ts")
+    batch = latest_per_key(rows, "id", ["run_seq"], ["v"])
+    table = upsert(TableStore(spark, tmp_root).read_or_empty("events", "id string, v bigint"), batch, "id", ["id", "v"])
+    assert "Join" not in table._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.id, r.v) for r in table.collect()) == [(str(i), i) for i in range(5)]

@@ -28,3 +28,9 @@ def test_a_box_meets_fewer_files(spark, tmp_root):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert met["curve"] * 1.5 <= met["column"], met
+
+
+def test_the_place_on_the_curve_is_computed_once_per_row(spark):
+    table = spark.range(5).selectExpr("id", "cast(rand() as float) latitude", "cast(rand() as float) longitude")
+    plan = along_curve(latitude=(-90, 90), longitude=(-180, 180))(table)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.upper().count("FLOOR(") == 2, plan
