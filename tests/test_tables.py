@@ -13,6 +13,7 @@ from feedyard.plans.quake_history_files import merge_history, sizes
 from feedyard.plans.quake_queries import quake_warehouse_reconcile
 from feedyard.sinks.tables import TableStore
 from feedyard.sources.landed import RESPONSES_DDL
+from feedyard.specs import QUAKE_HISTORY
 from tests.test_repeated_loads import HEADER, fetch, quake
 
 
@@ -71,3 +72,17 @@ def test_merging_history_files_keeps_every_row(spark, tmp_root):
     load(3)
     assert merge_history(spark, tmp_root) == 1 and read() == [*before, dt.datetime(2024, 3, 4)]
     assert len(TableStore(spark, f"{tmp_root}/history_merges").latest()["tables"]) == 5
+
+
+def test_every_merged_file_has_a_task_of_its_own(spark, tmp_root):
+    """A task that got several years would hold the rows of all of them."""
+    years = [str(y) for y in range(2001, 2025)]
+    rows = spark.createDataFrame([(f"{y}-05-0{d}", f"e{d}", y) for y in years for d in (1, 2)], "at string, id string, time_bucket string")
+    fields = [F.lit(None).cast(kind).alias(name) for name, kind in QUAKE_HISTORY.columns if name not in ("time", "id")]
+    history = rows.select(F.to_timestamp("at").alias("time"), "id", *fields, "time_bucket")
+    for load in ("a", "b"):
+        quake_load.append_history_rows(history, tmp_root, load)
+    assert merge_history(spark, tmp_root) == len(years)
+    files = quake_load.visible_history(spark, tmp_root).select("time_bucket", F.col("_metadata.file_name").alias("file")).distinct().collect()
+    # A file's name begins with the number of the task that wrote it.
+    assert sorted(r.time_bucket for r in files) == years and len({r.file.split("-")[1] for r in files}) == len(years)
