@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from feedyard.functions import csv
 from feedyard.functions.names import sanitize_columns, sanitize_name
 from feedyard.plans import quake_feed as qf
 from feedyard.plans import quake_load
@@ -179,3 +182,15 @@ def test_stray_rows_need_a_whole_instant(spark, tmp_root):
     """A bare year is no time, though a cast would take it for 1 January."""
     fetches(spark, [f'{HEADER}\n{line(time="2024")}\n{line(time="2024-01-05T00:00:00Z")}']).write.parquet(f"{tmp_root}/quake_responses.parquet")
     assert [r.days_early for r in quake_stray_rows(spark, tmp_root).collect()] == [54]
+
+
+def test_checks_of_all_fields_together_pass_no_problem(spark):
+    """What the checks of whole records let through has no problem field by field."""
+    numbers = [None, "1", "-2.5", "1,2", "1e39", "1.", ".5", "-", "x", "1\n", "9" * 30, "9" * 39, "1 "]
+    pairs = spark.createDataFrame([(a, b) for a in numbers for b in numbers], "a string, b string")
+    problem = F.coalesce(csv.number_problem(F.col("a")), csv.number_problem(F.col("b")))
+    seen = pairs.select("a", "b", csv.plain_numbers([F.col("a"), F.col("b")]).alias("plain"), problem.isNull().alias("sound")).collect()
+    assert not [r for r in seen if r.plain and not r.sound]
+    assert {r.a for r in seen if r.plain and r.b == "1"} == {None, "1", "-2.5", "9" * 30}
+    short = pairs.limit(1).select(csv.short_texts([F.lit("a" * 5), F.lit(None), F.lit("b" * 5)], 10), csv.short_texts([F.lit("a" * 6), F.lit("b" * 5)], 10))
+    assert tuple(short.first()) == (True, False)
