@@ -32,12 +32,17 @@ def in_own_cube(rows: DataFrame, lat: str, lon: str, km: Column) -> DataFrame:
     return rows.select("*", *[F.floor(v).alias(axis) for axis, v in zip(AXES, cube(F.col(lat), F.col(lon), km))])
 
 
-def in_near_cubes(rows: DataFrame, lat: str, lon: str, km: Column) -> DataFrame:
-    """Each row in all eight cubes that can hold a point within ``km`` of it.
+def in_near_cubes(rows: DataFrame, lat: str, lon: str, km: Column, reach: Column | None = None) -> DataFrame:
+    """Each row in all cubes, eight at most, that can hold a point within ``km`` of it.
 
     A cube is twice that wide, so on each axis only the neighbour on the nearer side counts.
+    A row that reaches less far than ``km`` is put only into the neighbours within its ``reach``.
     """
     for axis, v in zip(AXES, cube(F.col(lat), F.col(lon), km)):
         side = F.when(v - F.floor(v) < 0.5, F.lit(-1)).otherwise(F.lit(1))
-        rows = rows.select("*", F.explode(F.array(F.floor(v), F.floor(v) + side)).alias(axis))
+        both = F.array(F.floor(v), F.floor(v) + side)
+        if reach is not None:
+            gap = F.least(v - F.floor(v), F.floor(v) + 1 - v) * 2 * km
+            both = F.when(gap > reach * 1.000001, F.array(F.floor(v))).otherwise(both)
+        rows = rows.select("*", F.explode(both).alias(axis))
     return rows

@@ -67,14 +67,18 @@ def aftershocks(mains: DataFrame, events: DataFrame) -> DataFrame:
     slot = (reach_days(F.col("band") - 1e-9) * DAY).cast("long") + 1  # longest reach in the band
     km = reach_km(F.col("band"))
     begun = F.floor(F.unix_micros("time") / slot)
-    left = (in_near_cubes(mains, "latitude", "longitude", km).select("*", F.explode(F.array(begun, begun + 1)).alias("slot"))
-            .select("band", "slot", *AXES, *[F.col(c).alias(f"m_{c}") for c in ("id", "time", "mag", "latitude", "longitude")]))
+    # One number for a cell keeps the many copies small.  Cells that share it by chance add no pair, as all limits are tested.
+    cell = F.xxhash64("band", "slot", *AXES).alias("cell")
+    size = F.least(F.col("mag").cast("double"), F.lit(LARGEST))
+    ended = F.floor((F.unix_micros("time") + reach_days(size) * DAY + 1) / slot)
+    left = (in_near_cubes(mains, "latitude", "longitude", km, reach_km(size)).select("*", F.explode(F.sequence(begun, ended)).alias("slot"))
+            .select(cell, *[F.col(c).alias(f"m_{c}") for c in ("id", "time", "mag", "latitude", "longitude")]))
     # At most two bands per unit of magnitude, so the copies of an event are few.
-    right = in_own_cube(events.join(F.broadcast(bands), F.col("mag") < F.col("band")), "latitude", "longitude", km).withColumn("slot", begun)
+    right = in_own_cube(events.join(F.broadcast(bands), F.col("mag") < F.col("band")), "latitude", "longitude", km).withColumn("slot", begun).select(cell, *events.columns)
     later = F.unix_micros("time") - F.unix_micros("m_time")
     main = F.least(F.col("m_mag").cast("double"), F.lit(LARGEST))
     near = distance_km(*[F.col(c).cast("double") for c in ("m_latitude", "m_longitude", "latitude", "longitude")])
-    found = left.join(right, ["band", "slot", *AXES]).where(
+    found = left.join(right, "cell").where(
         (F.col("mag") < F.col("m_mag")) & (later >= 0) & (later <= reach_days(main) * DAY) & (near <= reach_km(main)))
     return found.groupBy("id").agg(F.min_by("m_id", F.struct(-F.col("m_mag"), "m_time", "m_id")).alias("mainshock_id"))
 

@@ -7,8 +7,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedyard.operators.components import Tables
+from feedyard.operators.nearby import AXES, distance_km, in_near_cubes, in_own_cube
 from feedyard.plans.quake_catalogue import declustered, merged
 from feedyard.plans.quake_queries import network_pairs
 
@@ -83,3 +85,19 @@ def check_merge(spark, events, rows, pairs):
 def test_hardly_any_events(spark, count):
     events = spark.createDataFrame(made_up_events(count, 4), SCHEMA)
     assert declustered(events, Tables(spark)).count() == count
+
+
+def test_a_mainshock_is_copied_only_where_it_reaches(spark):
+    """Cubes are as wide as the largest reach asks for; a smaller reach needs fewer of them."""
+    at = spark.createDataFrame([(float(lat), float(lon)) for lat in range(-80, 81, 20) for lon in range(-175, 176, 10)], "lat double, lon double")
+    every, near = (in_near_cubes(at, "lat", "lon", F.lit(100.0), reach) for reach in (None, F.lit(25.0)))
+    assert every.count() == 8 * at.count() and near.count() < 3 * at.count()
+    # Points at the edge of the reach, to all sides, are still found.
+    moved = at.select("lat", "lon", F.explode(F.array(*map(F.lit, range(0, 360, 30)))).alias("to"))
+    step = 24.9 / 6371.0 * 180 / math.pi
+    points = moved.select(F.col("lat").alias("of_lat"), F.col("lon").alias("of_lon"), (F.col("lat") + step * F.cos(F.radians("to"))).alias("lat"),
+                          (F.col("lon") + 0.99 * step * F.sin(F.radians("to")) / F.cos(F.radians("lat"))).alias("lon"))
+    points = in_own_cube(points, "lat", "lon", F.lit(100.0))
+    own = near.select(F.col("lat").alias("of_lat"), F.col("lon").alias("of_lon"), *AXES)
+    assert points.join(own, ["of_lat", "of_lon", *AXES], "left_anti").where(
+        distance_km(F.col("of_lat"), F.col("of_lon"), F.col("lat"), F.col("lon")) <= 25).count() == 0
