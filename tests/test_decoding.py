@@ -194,3 +194,9 @@ def test_checks_of_all_fields_together_pass_no_problem(spark):
     assert {r.a for r in seen if r.plain and r.b == "1"} == {None, "1", "-2.5", "9" * 30}
     short = pairs.limit(1).select(csv.short_texts([F.lit("a" * 5), F.lit(None), F.lit("b" * 5)], 10), csv.short_texts([F.lit("a" * 6), F.lit("b" * 5)], 10))
     assert tuple(short.first()) == (True, False)
+
+
+def test_current_values_carry_nothing_of_the_first_delivery(spark):
+    """No quake table keeps it, and every load would sort and store it."""
+    current = quake_load.collapse(quake_load.warehouse_rows(qf.decode_fetches(fetches(spark, [f"{HEADER}\n{line()}"]))))
+    assert not {"_first", "_created"} & set(current.columns) and current.count() == 1
