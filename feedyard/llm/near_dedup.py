@@ -12,6 +12,7 @@ copies costs about one comparison a text.  Buckets that still hold several
 classes are mostly texts that share a passage but little else.  Their texts
 are grouped anew by their rarest shingles: two texts that reach the
 similarity share one of the rarest fifth, and a common passage is not in it.
+The many shingles of a passage group the same texts, and one of them is enough.
 Further leaders are compared until every group holds one class or all its
 pairs were compared, so no link is lost to a cap.  A short sketch of each text
 tells how much two texts differ at least; pairs that differ too much by it are
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from feedyard.llm.exact_dedup import filter_words, marked_by_filter, place
 from feedyard.llm.frames import ready_workers, table
 from feedyard.operators.components import Tables, components
 
@@ -38,7 +40,7 @@ BANDS, ROWS = 25, 5   # a pair at 0.8 shares no band once in 20,000 times
 MORE_LEADERS = 32     # growth of the number of leaders from one pass to the next
 SLOTS = 1 << 20       # counters that tell common shingles from rare ones
 BLOCK = 1 << 17       # shingles signed at once
-SKETCH = 8            # 64-bit words of a sketch
+SKETCH = 32           # 64-bit words of a sketch
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 U30, U27, U31, U11, U24 = (np.uint64(n) for n in (30, 27, 31, 11, 24))
@@ -177,14 +179,21 @@ def signed(text: Column) -> Column:
     return sign(text)
 
 
+def with_digest_in(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """The rows of ``texts`` that ``digests`` (one column) may name; most others are left out where they are read."""
+    wanted = filter_words(digests.select(place(F.col(digests.columns[0])).alias("place")))
+    return marked_by_filter(texts, F.col("digest"), wanted, "wanted").where("wanted").drop("wanted")
+
+
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The rows of ``pairs`` whose texts ``a`` and ``b`` reach SIMILARITY."""
     @F.arrow_udf("double")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(similarities(left, right))
 
-    return (pairs.join(texts.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
+    left, right = (with_digest_in(texts, pairs.select(side)).select(F.col("digest").alias(side), F.col("text").alias(f"text_{side}"))
+                   for side in ("a", "b"))
+    return (pairs.join(right, "b").join(left, "a")
             .where(compare("text_a", "text_b") >= SIMILARITY).select(*pairs.columns))
 
 
@@ -205,12 +214,12 @@ def may_link(one: str, size: str, other: str, other_size: str) -> Column:
 
 
 def rare_shingles(texts: DataFrame) -> DataFrame:
-    """digest, size, sketch and bucket: the shingles by which each text is grouped.
+    """digest, size, sketch and rare: the shingles by which each text is grouped.
 
     All texts order their shingles alike, by how common their counter is.  A
     text may miss a fifth of its shingles in a similar one, so one more than
-    that many, from the rarest on, always include a shared one.  Shared
-    counters cost time but no link.
+    that many, from the rarest on, always include a shared one.  Of these, the
+    ones that no other text has are left out.  Shared counters cost time but no link.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
@@ -230,22 +239,37 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
         sizes, sketches, out = [], [], []
         for value in text:
             own, times = shingles(value.as_py())
-            order = np.lexsort((own, common[own % SLOTS]))
+            texts_with = common[own % SLOTS]
+            order = np.lexsort((own, texts_with))
             before = np.cumsum(times[order]) - times[order]
-            out.append(own[order][before <= times.sum() * (1 - SIMILARITY) + 1e-6].view(np.int64))
+            out.append(own[order][(before <= times.sum() * (1 - SIMILARITY) + 1e-6) & (texts_with[order] > 1)].view(np.int64))
             sizes.append(times.sum())
             sketches.append(sketched(own, times))
         columns = [pa.array(sizes, pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in (sketches, out))]
         return pa.StructArray.from_arrays(columns, ["size", "sketch", "rare"])
 
-    return (texts.select("digest", rarest("text").alias("r"))
-            .select("digest", "r.size", "r.sketch", F.explode("r.rare").alias("bucket")))
+    return texts.select("digest", rarest("text").alias("r")).select("digest", "r.*")
+
+
+def open_buckets(members: DataFrame, *figures: Column) -> DataFrame:
+    """Each bucket that holds more than one class, with ``figures`` of its rows; classes are told apart by a 64-bit hash."""
+    label = F.xxhash64("class")
+    return members.groupBy("bucket").agg(F.min(label).alias("x"), F.max(label).alias("y"), *figures).where("x != y").drop("x", "y")
 
 
 def several(members: DataFrame) -> DataFrame:
     """The rows of ``members`` in buckets that hold more than one class."""
-    open_ = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("bucket")
-    return members.join(open_, "bucket", "left_semi")
+    return members.join(open_buckets(members).select("bucket"), "bucket", "left_semi")
+
+
+def several_once(members: DataFrame) -> DataFrame:
+    """Like :func:`several`, with one bucket in place of all that hold the same texts.
+
+    Two 64-bit sums of hashes and a count tell whether buckets hold the same texts.
+    """
+    held = open_buckets(members, F.bit_xor(F.xxhash64("digest")).alias("p"), F.bit_xor(F.xxhash64(F.lit(1), "digest")).alias("q"),
+                        F.count("*").alias("n"))
+    return members.join(held.groupBy("p", "q", "n").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket", "left_semi")
 
 
 def with_leader(members: DataFrame) -> DataFrame:
@@ -255,10 +279,10 @@ def with_leader(members: DataFrame) -> DataFrame:
             .agg(F.min(F.struct(F.col("l.digest").alias("a"), F.col("l.class").alias("c"), "class")).alias("p")).select("b", "p.*"))
 
 
-def with_nearest_leader(members: DataFrame) -> DataFrame:
+def with_nearest_leader(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """One pair for each text that may link to the least text of one of its buckets: the pair of the closest sketches."""
-    leaders = members.groupBy("bucket").agg(F.min(F.struct("digest", "class", "size", "sketch")).alias("l"))
-    leaders = leaders.select("bucket", F.col("l.digest").alias("a"), F.col("l.class").alias("c"), F.col("l.size").alias("n"), F.col("l.sketch").alias("s"))
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("digest", "class")).alias("l")).select("bucket", F.col("l.digest").alias("a"), F.col("l.class").alias("c"))
+    leaders = leaders.join(sketches.select(F.col("digest").alias("a"), F.col("size").alias("n"), F.col("sketch").alias("s")), "a")
     near = members.join(leaders, (members["bucket"] == leaders["bucket"]) & (F.col("class") != F.col("c")) & may_link("sketch", "size", "s", "n"))
     return (near.groupBy(F.col("digest").alias("b")).agg(F.min(F.struct(least_difference("sketch", "s").alias("apart"), "a", "c", "class")).alias("p"))
             .select("b", "p.a", "p.c", "p.class"))
@@ -275,7 +299,8 @@ def digest_classes(marked: DataFrame, texts_of: DataFrame, tables: Tables) -> Da
     members = distinct.select("digest", F.explode("buckets").alias("bucket"), F.col("digest").alias("class"))
     members = tables.keep(several(members))
     classes = tables.keep(members.select("digest", "class").distinct())
-    texts = tables.keep(texts_of.join(classes, "digest", "left_semi").groupBy("digest").agg(F.any_value("text").alias("text")))
+    texts = with_digest_in(texts_of, classes.select("digest")).join(classes, "digest", "left_semi")
+    texts = tables.keep(texts.groupBy("digest").agg(F.any_value("text").alias("text")))
 
     def merge(pairs: DataFrame, *frames: DataFrame) -> list[DataFrame]:
         """``frames`` with one class for all classes that similar pairs connect."""
@@ -287,8 +312,11 @@ def digest_classes(marked: DataFrame, texts_of: DataFrame, tables: Tables) -> Da
     open_ = tables.keep(several(members).select("digest", "class").distinct())
     if open_.isEmpty():
         return classes
-    members = tables.keep(several(rare_shingles(texts.join(open_, "digest", "left_semi")).join(open_, "digest")))
-    members, classes = merge(with_nearest_leader(members), members, classes)
+    rare = tables.keep(rare_shingles(texts.join(open_, "digest", "left_semi")))
+    sketches = rare.drop("rare")
+    grouped = tables.keep(several_once(rare.select("digest", F.explode("rare").alias("bucket")).join(open_, "digest")))
+    members = grouped.join(sketches, "digest")
+    members, classes = merge(with_nearest_leader(members, sketches), members, classes)
     order = Window.partitionBy("bucket").orderBy("digest")
     members = tables.keep(several(members).withColumn("rank", F.row_number().over(order)))
     low, high = 1, MORE_LEADERS

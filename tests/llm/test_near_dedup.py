@@ -120,3 +120,11 @@ def test_sketches_never_part_similar_texts(spark):
     similar = pairs.where(f"similarity >= {near_dedup.SIMILARITY}")
     assert similar.count() >= 8
     assert similar.where(~near_dedup.may_link("s", "n", "t", "m")).count() == 0
+
+
+def test_shingles_of_one_passage_group_its_texts_once(spark):
+    held = {1: "ab", 2: "ab", 3: "abc", 4: "a", 5: "cd", 6: "ab"}  # texts c and d are of one class
+    rows = [(bucket, text.encode(), b"c" if text == "d" else text.encode()) for bucket, texts in held.items() for text in texts]
+    members = spark.createDataFrame(rows, "bucket long, digest binary, class binary")
+    got = sorted((r.bucket, bytes(r.digest).decode()) for r in near_dedup.several_once(members).collect())
+    assert got == [(1, "a"), (1, "b"), (3, "a"), (3, "b"), (3, "c")]
