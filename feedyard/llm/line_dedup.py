@@ -30,13 +30,11 @@ ENDS = ((1, 3, 5), (2, 5, 9), (4, 9, 17), (8, 17, 33), (16, 33, 1 << 30))
 
 
 def line_table(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Every line with its document (doc_id and a hash of the text), number, words and hash; blank lines have none."""
+    """Every line with its document (doc_id and a hash of the text), number, trimmed text and hash; blank lines have no hash."""
     body = F.coalesce(F.col(text), F.lit(""))
     lines = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(body).alias("text")).alias("doc"),
                         F.posexplode(F.split(body, "\n")).alias("number", "line"))
-    blank = F.trim("line") == ""
-    return (lines.withColumn("words", F.when(~blank, F.split(F.trim("line"), " ")))
-            .withColumn("hash", F.when(~blank, F.xxhash64("words"))).drop("line"))
+    return lines.withColumn("line", F.trim("line")).withColumn("hash", F.when(F.col("line") != "", F.xxhash64("line")))
 
 
 def units(words: Column) -> Column:
@@ -125,7 +123,7 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
     folder = scratch_dir(spark, "line-dedup")
     lines = line_table(docs, text, key)
     first = F.min(F.struct("doc", "number")).alias("first")
-    compared = lines.where("hash IS NOT NULL").withColumn("units", units(F.col("words")))
+    compared = lines.where("hash IS NOT NULL").withColumn("words", F.split("line", " ")).withColumn("units", units(F.col("words")))
     narrow = compared.select("hash", "doc", "number", line_ends(F.col("units")).alias("ends"))
     distinct = narrow.groupBy("hash").agg(first, F.any_value("ends").alias("ends"), F.count("*").alias("n"))
     distinct.write.parquet(f"{folder}/lines")
@@ -134,7 +132,7 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
     shared = ends.groupBy("end").agg(F.min("hash").alias("x"), F.max("hash").alias("y")).where("x != y").select("end")
     open_ = ends.join(shared, "end").select("hash", "first").distinct()
     filled = filter_words(shared.select(place(F.col("end")).alias("place")))
-    worded = compared.select("hash", F.concat_ws(" ", "words").alias("line"), F.explode(line_ends(F.col("units"))).alias("end"))
+    worded = compared.select("hash", "line", F.explode(line_ends(F.col("units"))).alias("end"))
     worded = marked_by_filter(worded, F.col("end"), filled, "open").where("open").groupBy("hash").agg(F.any_value("line").alias("line"))
     # Numbers given within sorted ranges follow the order of the corpus.
     candidates = (open_.join(worded, "hash").repartitionByRange("first").sortWithinPartitions("first")

@@ -81,3 +81,11 @@ def test_short_lines_but_for_one_character(spark):
 
 def test_empty_table(spark):
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_lines_equal_up_to_outer_blanks(spark):
+    docs = spark.createDataFrame([(1, "  one two \nab  cd"), (2, "one two\nab cd ef\n   "), (3, "\tone two")], "doc_id long, text string")
+    lines = {(r.doc.id, r.number): r.hash for r in line_dedup.line_table(docs, "text", "doc_id").collect()}
+    assert lines[1, 0] == lines[2, 0] != lines[3, 0]
+    assert lines[2, 2] is None
+    assert "words" not in line_dedup.line_table(docs, "text", "doc_id").columns  # most lines never need them
