@@ -200,3 +200,10 @@ def test_current_values_carry_nothing_of_the_first_delivery(spark):
     """No quake table keeps it, and every load would sort and store it."""
     current = quake_load.collapse(quake_load.warehouse_rows(qf.decode_fetches(fetches(spark, [f"{HEADER}\n{line()}"]))))
     assert not {"_first", "_created"} & set(current.columns) and current.count() == 1
+
+
+def test_records_are_bound_and_checked_in_one_step(spark):
+    decoded = qf.decode_fetches(fetches(spark, [f"{HEADER}\n{line(net='\"NA\"', place='\"NA, B\"')}"]))
+    assert [(r["net"], r["place"], r["problems"]) for r in decoded.first()["rows"]] == [(None, "NA, B", [])]
+    # The header's fields, those of each record, and the records twice: every further pass copies all texts.
+    assert decoded._jdf.queryExecution().analyzed().toString().count("transform(") == 4
