@@ -47,7 +47,7 @@ def replay(spark: SparkSession, root: str, load: str) -> DataFrame:
     name, store = f"replay-{load}", TableStore(spark, f"{root}/warehouse")
     lines_at, changes_at = f"{root}/replay/lines/load={load}", f"{root}/replay/changes/load={load}"
     if not store.published(name):
-        replace(judged_records(spark.read.parquet(f"{root}/stage/load={load}")), lines_at)
+        replace(judged_records(ql.staged_fetches(spark.read.parquet(f"{root}/stage/load={load}"))), lines_at)
         lines = spark.read.parquet(lines_at)
         append_partitioned(lines.where("reason is not null").withColumn("load", F.lit(load)), f"{root}/rejected_records", ["load"])
         sound = lines.where("reason is null")

@@ -77,3 +77,15 @@ def test_rows_without_a_key_pass_around_the_joins(spark):
     assert sorted(map(tuple, got), key=repr) == [("k", "new"), (None, "x"), (None, "y")]
     parent = spark.createDataFrame([("k", 7), (None, 8)], "key string, id long")
     assert {tuple(r) for r in lookup_key(target, parent, "key", "id", "parent").collect()} == {(None, "x", None), ("k", "old", 7)}
+
+
+def test_the_stage_holds_records_in_their_final_types(spark, tmp_root):
+    sound, old = quake(1, "a"), quake(2, "b")
+    old = (*old[:2], dt.date(1999, 1, 1), *old[3:])
+    broken = (*quake(3, "c")[:5], quake(3, "c")[5].replace(",4.5,", ",4x5,"))
+    load = quake_load.run_quakes(spark.createDataFrame([sound, old, broken, fetch(4, HEADER)], RESPONSES_DDL), tmp_root)["load"]
+    stage = spark.read.parquet(f"{tmp_root}/stage/load={load}")
+    assert {(r["id"], r["mag"], r["time"].second) for r in stage.where("id IS NOT NULL").collect()} == {("a", 4.5, 1), ("b", 4.5, 2)}
+    fetches = {r["fetch_id"]: (r["outcome"], r["rows"] and [(x["id"], x["mag"]) for x in r["rows"]])
+               for r in quake_load.staged_fetches(stage).collect()}
+    assert fetches == {1: ("warehouse", None), 2: ("history_only", [("b", "4.5")]), 3: ("undecodable", [("c", "4x5")]), 4: ("empty", [])}
