@@ -22,10 +22,10 @@ from feedyard.llm.frames import table
 from feedyard.session import scratch_dir
 
 SHORT = 8  # most words of a line that is compared by characters
+WHOLE = -1  # place of the missing word in the variant that lacks none
 # Words or characters of a shared end, and the lengths of the lines that are compared by it.
 # Neighbouring lengths always have an end in common; one or two characters
 # share nothing for sure once one of them differs.
-SAME, LESS, WHOLE = range(3)
 ENDS = ((1, 3, 5), (2, 5, 9), (4, 9, 17), (8, 17, 33), (16, 33, 1 << 30))
 
 
@@ -56,11 +56,10 @@ def line_ends(words: Column) -> Column:
 
 
 def variants(lines: DataFrame) -> DataFrame:
-    """order and key of each variant; ``kind`` tells what it may meet.
+    """order and key of each line without its i-th word, and of the whole line (i is WHOLE).
 
-    SAME: the line without its i-th word, for lines that differ in that
-    word.  LESS and WHOLE: the same without regard to i, for a line
-    that has one word fewer, which emits itself.  Keys combine one hash per
+    Lines that differ in one word meet in key and i; a line that has one word
+    fewer meets the others' keys as a whole.  Keys combine one hash per
     word and place, so running sums give all variants of a line in one pass.
     """
     words = lines.select("order", F.posexplode("words").alias("i", "word"))
@@ -72,11 +71,8 @@ def variants(lines: DataFrame) -> DataFrame:
               .withColumn("whole", F.bit_xor("here").over(line)))
     rest = F.col("before").bitwiseXOR(F.col("after"))
 
-    def variant(kind: int, key: Column) -> Column:
-        return F.struct(F.lit(kind).cast("byte").alias("kind"), key.alias("key"))
-
-    emitted = F.array_compact(F.array(variant(SAME, F.xxhash64(rest, "i")), variant(LESS, rest),
-                                      F.when(F.col("i") == 0, variant(WHOLE, F.col("whole")))))
+    whole = F.struct(F.lit(WHOLE).alias("i"), F.col("whole").alias("key"))
+    emitted = F.array_compact(F.array(F.struct("i", rest.alias("key")), F.when(F.col("i") == 0, whole)))
     return summed.select("order", F.explode(emitted).alias("v")).select("order", "v.*")
 
 
@@ -99,14 +95,16 @@ def near_repeats(lines: DataFrame, folder: str) -> DataFrame:
     emitted = variants(lines)
     emitted.write.parquet(f"{folder}/variants")
     emitted = lines.sparkSession.read.schema(emitted.schema).parquet(f"{folder}/variants")
-    earliest = (emitted.groupBy("key").agg(F.min(F.when(F.col("kind") == SAME, F.col("order"))).alias("same"),
-                                           F.min(F.when(F.col("kind") == WHOLE, F.col("order"))).alias("whole"),
-                                           F.min(F.when(F.col("kind") == LESS, F.col("order"))).alias("less"), F.count("*").alias("n"))
-                .where("n > 1"))
-    met = marked_by_filter(emitted, F.col("key"), filter_words(earliest.select(place(F.col("key")).alias("place"))), "shared")
-    other = F.when(F.col("kind") == SAME, F.col("same")).when(F.col("kind") == WHOLE, F.col("less")).otherwise(F.col("whole"))
-    pairs = (met.where("shared").join(earliest, "key").withColumn("earlier", other).where("earlier < order")
-             .groupBy("order").agg(F.min("earlier").alias("earlier")))
+    lacking = emitted.where(F.col("i") != WHOLE)
+    replaced = lacking.select("order", F.xxhash64("key", "i").alias("key"))
+    earliest = replaced.groupBy("key").agg(F.min("order").alias("earlier"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = marked_by_filter(replaced, F.col("key"), filter_words(earliest.select(place(F.col("key")).alias("place"))), "shared")
+    same = met.where("shared").join(earliest, "key").where("earlier < order").select("order", "earlier")
+    whole = emitted.where(F.col("i") == WHOLE).select("key", F.col("order").alias("other"))
+    longer = marked_by_filter(lacking, F.col("key"), filter_words(whole.select(place(F.col("key")).alias("place"))), "shared")
+    less = (longer.where("shared").join(whole, "key").where("order != other")
+            .select(F.greatest("order", "other").alias("order"), F.least("order", "other").alias("earlier")))
+    pairs = same.unionByName(less).groupBy("order").agg(F.min("earlier").alias("earlier"))
     own, theirs = lines.select("order", F.col("words").alias("a")), lines.select(F.col("order").alias("earlier"), F.col("words").alias("b"))
     return pairs.join(own, "order").join(theirs, "earlier").where(one_edit_apart(F.col("a"), F.col("b"))).select("order")
 
@@ -131,9 +129,12 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_
     ends = distinct.select("hash", "first", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("hash").alias("x"), F.max("hash").alias("y")).where("x != y").select("end")
     open_ = ends.join(shared, "end").select("hash", "first").distinct()
-    filled = filter_words(shared.select(place(F.col("end")).alias("place")))
-    worded = compared.select("hash", "line", F.explode(line_ends(F.col("units"))).alias("end"))
-    worded = marked_by_filter(worded, F.col("end"), filled, "open").where("open").groupBy("hash").agg(F.any_value("line").alias("line"))
+    open_.write.parquet(f"{folder}/open")
+    open_ = spark.read.schema(open_.schema).parquet(f"{folder}/open")
+    # Their texts are looked up by hash, so that no line is split into words again.
+    worded = marked_by_filter(lines.where("hash IS NOT NULL").select("hash", "line"), F.col("hash"),
+                              filter_words(open_.select(place(F.col("hash")).alias("place"))), "open")
+    worded = worded.where("open").groupBy("hash").agg(F.any_value("line").alias("line"))
     # Numbers given within sorted ranges follow the order of the corpus.
     candidates = (open_.join(worded, "hash").repartitionByRange("first").sortWithinPartitions("first")
                   .select("hash", "line", F.monotonically_increasing_id().alias("order")))

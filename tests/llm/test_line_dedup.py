@@ -89,3 +89,12 @@ def test_lines_equal_up_to_outer_blanks(spark):
     assert lines[1, 0] == lines[2, 0] != lines[3, 0]
     assert lines[2, 2] is None
     assert "words" not in line_dedup.line_table(docs, "text", "doc_id").columns  # most lines never need them
+
+
+def test_a_line_has_one_variant_per_missing_word_and_itself(spark):
+    lines = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a", "x", "c"]), (3, ["a", "c"])], "order long, words array<string>")
+    found = {}
+    for r in line_dedup.variants(lines).collect():
+        found.setdefault(r.order, {})[r.i] = r.key
+    assert {order: sorted(keys) for order, keys in found.items()} == {1: [-1, 0, 1, 2], 2: [-1, 0, 1, 2], 3: [-1, 0, 1]}
+    assert found[1][1] == found[2][1] == found[3][line_dedup.WHOLE]
